@@ -75,14 +75,21 @@ def scrape_batch_postings(files: DataFrame) -> DataFrame:
     )
 
 
-def first_available_records(files: DataFrame, stores: tuple[str, ...] = ("s3", "local")) -> DataFrame:
-    """Posting records of the first store, in order, that yields any; stores are never mixed."""
+def first_available_store(files: DataFrame, stores: tuple[str, ...] = ("s3", "local")) -> str | None:
+    """The first store, in order, holding at least one readable posting record."""
     for store in stores:
-        rows = posting_records(files.where(F.col("store") == store))
-        if not rows.isEmpty():
-            return rows
+        if not posting_records(files.where(F.col("store") == store)).isEmpty():
+            return store
         log.info("store %s has no readable posting records", store)
-    return posting_records(files.limit(0))
+    return None
+
+
+def first_available_records(files: DataFrame, stores: tuple[str, ...] = ("s3", "local")) -> DataFrame:
+    """Posting records of the first store, in order, that yields any; stores are never mixed."""
+    store = first_available_store(files, stores)
+    if store is None:
+        return posting_records(files.limit(0))
+    return posting_records(files.where(F.col("store") == store))
 
 
 def latest_record_file(files: DataFrame) -> DataFrame:
