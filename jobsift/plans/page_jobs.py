@@ -28,3 +28,60 @@ def url_fallback_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.url_fields(inputs.web_pages(spark, tables_dir))
 
 
+
+
+def _latest_posting_pages(spark, tables_dir):
+    from jobsift.operators.page_postings import posting_pages
+    latest = pages.latest_fetches(inputs.web_pages(spark, tables_dir))
+    return posting_pages(latest.select("fetch_id", "url", "fetched_at", "html"))
+
+
+def field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw posting fields of each posting page: first non-blank selector text, else the sentinel."""
+    from pyspark.sql import functions as F
+
+    from jobsift.operators.html_fields import SENTINELS, extract_raw_fields
+    raw = extract_raw_fields(_latest_posting_pages(spark, tables_dir))
+    return raw.select(
+        "fetch_id", "url",
+        *[F.coalesce(F.col(src), F.lit(SENTINELS[dst])).alias(dst) for src, dst in (
+            ("title", "title"), ("company", "company"), ("location", "location"),
+            ("contract_type", "contract_type"), ("category", "category"), ("salary", "salary"))],
+        F.coalesce(F.col("experience_label"), F.col("experience_other"), F.lit(SENTINELS["experience"]))
+        .alias("experience"),
+        F.coalesce(F.col("time_datetime"), F.col("date_text"), F.lit(SENTINELS["publication_date"]))
+        .alias("publication_date"),
+        F.coalesce(F.col("description_first"), F.lit(SENTINELS["description"])).alias("description"))
+
+
+def page_extraction(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Posting records extracted from the newest fetch of every posting page."""
+    from jobsift.operators.page_postings import extract_postings
+    latest = pages.latest_fetches(inputs.web_pages(spark, tables_dir))
+    return extract_postings(latest.select("fetch_id", "url", "fetched_at", "html"), as_of)
+
+
+def location_resolution(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Resolved city of each posting page."""
+    return page_extraction(spark, tables_dir, as_of).select("fetch_id", "url", "location")
+
+
+def contract_inference(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Inferred contract type of each posting page."""
+    return page_extraction(spark, tables_dir, as_of).select("fetch_id", "url", "contract_type")
+
+
+def salary_mining(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Salary phrase of each posting page, from its label or its body text."""
+    return page_extraction(spark, tables_dir, as_of).select("fetch_id", "url", "salary")
+
+
+def title_repair(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Repaired title, location and contract of each posting page."""
+    return page_extraction(spark, tables_dir, as_of).select("fetch_id", "url", "title", "location",
+                                                             "contract_type")
+
+
+def description_selection(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Chosen description of each posting page."""
+    return page_extraction(spark, tables_dir, as_of).select("fetch_id", "url", "description")
