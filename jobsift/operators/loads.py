@@ -70,7 +70,8 @@ def last_per_url(batch: DataFrame, order: Sequence[str] = ("path", "position"))
 UPSERT_COLUMNS = ["title", "company", "location", "contract_type", "description", "source", "scraped_at"]
 
 
-def upsert_postings(jobs: DataFrame, batch: DataFrame, as_of=None) -> DataFrame:
+def upsert_postings(jobs: DataFrame, batch: DataFrame, as_of=None,
+                    order: Sequence[str] = ("path", "position")) -> DataFrame:
     """Upsert postings on ``url``: the batch's last row per URL wins, ids and creation times stay.
 
     A batch URL already present takes the batch values on the seven loaded
@@ -79,7 +80,7 @@ def upsert_postings(jobs: DataFrame, batch: DataFrame, as_of=None) -> DataFrame:
     absent from the batch, or null, are unchanged.
     """
     run_time = as_of_value(as_of)
-    latest = last_per_url(batch).select("url", *UPSERT_COLUMNS)
+    latest = last_per_url(batch, order).select("url", *UPSERT_COLUMNS)
     batch_urls = latest.select("url")
     touched = jobs.join(batch_urls, "url", "left_semi")
     untouched = jobs.join(touched.select("id"), "id", "left_anti")

@@ -35,7 +35,7 @@ def assign_ids(records: DataFrame, order: Sequence[str] = ("path", "position"),
 
 
 def standardise_postings(records: DataFrame, as_of=None, technical: Sequence[str] = vocab.TECH_SKILLS,
-                         languages: Sequence[str] = vocab.LANGUAGES) -> DataFrame:
+                         languages: Sequence[str] = vocab.LANGUAGES, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned, classified postings with skills and 1-based ids in (path, position) order.
 
     Skills come from the raw description; the text columns are cleaned
@@ -43,7 +43,7 @@ def standardise_postings(records: DataFrame, as_of=None, technical: Sequence[str
     """
     run_time = as_of_value(as_of)
     staged = records.select(
-        "path", "position",
+        "path", "position", *carry,
         text.clean_posting_text(F.col("title")).alias("title"),
         text.clean_posting_text(F.col("company")).alias("company"),
         text.clean_posting_text(F.col("location")).alias("location"),
