@@ -8,16 +8,32 @@ from jobsift import schemas
 from jobsift.config import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a document table at least one partition per core before parsing.
+
+    File tables hold few rows with large bodies, so a small table can fit in
+    one Parquet row group and be read by one task, which would then parse
+    every document alone. When the scan has fewer partitions than the
+    cluster's default parallelism, rows are spread round-robin (cheap: the
+    table is small by definition); a large table keeps its scan splits and is
+    not shuffled.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def api_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.API_FILES).parquet(table_path(tables_dir, "api_files"))
+    return spread(spark.read.schema(schemas.API_FILES).parquet(table_path(tables_dir, "api_files")))
 
 
 def scrape_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.SCRAPE_FILES).parquet(table_path(tables_dir, "scrape_files"))
+    return spread(spark.read.schema(schemas.SCRAPE_FILES).parquet(table_path(tables_dir, "scrape_files")))
 
 
 def web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.WEB_PAGES).parquet(table_path(tables_dir, "web_pages"))
+    return spread(spark.read.schema(schemas.WEB_PAGES).parquet(table_path(tables_dir, "web_pages")))
 
 
 def wh_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
