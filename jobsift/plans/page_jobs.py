@@ -85,3 +85,12 @@ def title_repair(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 def description_selection(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Chosen description of each posting page."""
     return page_extraction(spark, tables_dir, as_of).select("fetch_id", "url", "description")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their names.
+
+LATEST_PAGE_FETCH_SQL = """
+SELECT url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id, max(fetched_at) AS fetched_at,
+       arg_max(html, (fetched_at, fetch_id)) AS html, count(*) AS n_fetches
+FROM web_pages GROUP BY url
+"""

@@ -111,3 +111,24 @@ def cross_source_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.duplicate_clusters(api_side.unionByName(jobs))
 
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their names.
+
+SEARCH_GRID_SQL = """
+SELECT s.keywords, s.location, s.distance, CAST(p AS INTEGER) AS page,
+       CAST((p - 1) * 150 AS INTEGER) AS range_start, CAST(p * 150 - 1 AS INTEGER) AS range_end,
+       CAST((p - 1) * 150 AS VARCHAR) || '-' || CAST(p * 150 - 1 AS VARCHAR) AS range
+FROM (SELECT DISTINCT keywords, location, distance FROM search_queries) s, range(1, 22) t(p)
+"""
+
+COLLECTION_COVERAGE_SQL = """
+WITH k AS (SELECT DISTINCT CASE WHEN COALESCE(keywords, '') = '' THEN 'all'
+                                ELSE replace(lower(keywords), ' ', '_') END AS keyword_key FROM search_queries),
+     d AS (SELECT CAST(day AS DATE) AS day FROM range(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 DAY) t(day)),
+     f AS (SELECT DISTINCT lower(regexp_extract(file_name, '^offres_(?:(.*?)_)?(\\d{8})(?:_|$)', 1)) AS keyword_key,
+                  try_strptime(regexp_extract(file_name, '^offres_(?:(.*?)_)?(\\d{8})(?:_|$)', 2), '%Y%m%d')::DATE AS day
+           FROM api_files)
+SELECT k.keyword_key, d.day, EXISTS (SELECT 1 FROM f WHERE f.keyword_key = k.keyword_key AND f.day = d.day) AS collected
+FROM k, d
+"""

@@ -83,3 +83,77 @@ def warehouse_postings_read(spark: SparkSession, tables_dir: str, partitions: in
     """Every warehouse posting, read in parallel id ranges."""
     from jobsift.sources.warehouse import read_in_id_ranges
     return read_in_id_ranges(spark, inputs.wh_jobs(spark, tables_dir), "id", partitions)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their names; each states what the job of the same name returns.
+
+POSTINGS_WITH_SKILLS_SQL = """
+SELECT j.id, j.title, j.company, j.location, j.contract_type, j.description, j.url, j.source,
+       j.scraped_at, j.created_at, COALESCE(s.skills, []::VARCHAR[]) AS skills
+FROM wh_jobs j
+LEFT JOIN (SELECT js.job_id, list_sort(list(k.name)) AS skills
+           FROM wh_job_skills js JOIN wh_skills k ON k.id = js.skill_id GROUP BY js.job_id) s
+  ON s.job_id = j.id
+"""
+
+CONTRACT_DISTRIBUTION_SQL = """
+WITH c AS (SELECT contract_type, count(*) AS n FROM wh_jobs GROUP BY contract_type),
+     t AS (SELECT CAST(sum(n) AS BIGINT) AS total FROM c)
+SELECT contract_type, n, round_even(100.0 * n / total, 2) AS pct, total
+FROM c, t WHERE contract_type IS NOT NULL ORDER BY n DESC, contract_type
+"""
+
+SOURCE_DISTRIBUTION_SQL = CONTRACT_DISTRIBUTION_SQL.replace("contract_type", "source")
+
+TOP_SKILLS_SQL = """
+WITH m AS (SELECT k.name AS skill, count(DISTINCT js.job_id) AS n
+           FROM wh_job_skills js JOIN wh_skills k ON k.id = js.skill_id
+           WHERE js.job_id IN (SELECT id FROM wh_jobs) GROUP BY k.name)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, skill) AS INTEGER) AS rank, skill, n
+FROM m ORDER BY n DESC, skill LIMIT 20
+"""
+
+SKILL_TOTALS_SQL = """
+SELECT count(DISTINCT k.name) AS unique_skills, count(*) AS total_mentions
+FROM wh_job_skills js JOIN wh_skills k ON k.id = js.skill_id
+WHERE js.job_id IN (SELECT id FROM wh_jobs)
+"""
+
+CITY_DERIVATION_SQL = """
+SELECT id, NULLIF(regexp_extract(location, '[A-Za-zÀ-ÿ\\-]+'), '') AS location_clean FROM wh_jobs
+"""
+
+TOP_LOCATIONS_SQL = """
+WITH c AS (SELECT NULLIF(regexp_extract(location, '[A-Za-zÀ-ÿ\\-]+'), '') AS city, count(*) AS n
+           FROM wh_jobs GROUP BY 1),
+     t AS (SELECT CAST(sum(n) AS BIGINT) AS total, count(city) AS unique_locations FROM c)
+SELECT city, n, round_even(100.0 * n / total, 2) AS pct, unique_locations, total
+FROM c, t WHERE city IS NOT NULL ORDER BY n DESC, city LIMIT 15
+"""
+
+DATASET_SUMMARY_SQL = """
+SELECT count(*) AS total_jobs, COALESCE(list_sort(list(DISTINCT source) FILTER (WHERE source IS NOT NULL)),
+       []::VARCHAR[]) AS sources, min(scraped_at) AS min_scraped_at, max(scraped_at) AS max_scraped_at
+FROM wh_jobs
+"""
+
+TOP_COMPANIES_SQL = """
+WITH c AS (SELECT company, count(*) AS n FROM wh_jobs WHERE company IS NOT NULL GROUP BY company)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, company) AS INTEGER) AS rank, company, n,
+       (SELECT count(*) FROM c) AS n_companies
+FROM c ORDER BY n DESC, company LIMIT 10
+"""
+
+SKILLS_BY_CITY_SQL = """
+WITH p AS (SELECT id, NULLIF(regexp_extract(location, '[A-Za-zÀ-ÿ\\-]+'), '') AS city FROM wh_jobs),
+     sizes AS (SELECT city, count(*) AS city_n FROM p WHERE city IS NOT NULL GROUP BY city),
+     m AS (SELECT p.city, k.name AS skill, count(DISTINCT p.id) AS n
+           FROM p JOIN wh_job_skills js ON js.job_id = p.id JOIN wh_skills k ON k.id = js.skill_id
+           WHERE p.city IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY n DESC, skill) AS INTEGER) AS rank FROM m)
+SELECT r.city, r.rank, r.skill, r.n, r.n / s.city_n AS share
+FROM r JOIN sizes s USING (city) WHERE r.rank <= 5
+"""
+
+WAREHOUSE_POSTINGS_READ_SQL = "SELECT * FROM wh_jobs"
