@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values holding at least ``min_share`` of all rows (nulls count in the total only)."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    shares = counts.select(column, (F.col("n") / total).alias("share"))
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).persist()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("t")).first()["t"]
+    shares = counts.select(column, (F.col("n") / F.lit(max(int(total), 1))).alias("share"))
     return shares.where(F.col(column).isNotNull() & (F.col("share") >= F.lit(min_share)))
 
 

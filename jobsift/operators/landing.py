@@ -14,7 +14,8 @@ def land_raw_postings(batch_postings: DataFrame, out_dir: str) -> DataFrame:
     what was actually landed.
     """
     staged = batch_postings.withColumn("location", F.coalesce(F.col("location"), F.lit("all"))).withColumn(
-        "collected_date", F.to_date(F.col("batch_timestamp").try_cast("timestamp_ntz")))
+        "collected_date", F.try_to_date(F.regexp_extract(F.col("batch_timestamp"), r"^(\d{4}-\d{2}-\d{2})", 1),
+                                        "yyyy-MM-dd"))
     (staged.repartition("source", "query", "location", "collected_date")
      .write.mode("errorifexists").partitionBy("source", "query", "location", "collected_date").json(out_dir))
     landed = batch_postings.sparkSession.read.schema(staged.schema).json(out_dir)

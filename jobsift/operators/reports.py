@@ -35,12 +35,23 @@ def share(n: Column, total: Column, digits: int) -> Column:
     return F.when(total > 0, F.bround(F.lit(100.0) * n / total, digits))
 
 
+def label_totals(counts: DataFrame, label: str) -> tuple[int, int]:
+    """(all rows, distinct non-null labels) of a per-label count table, as one small aggregate.
+
+    Scalars rather than a window over every label, so a label set as large
+    as the company or city list never lands in one partition.
+    """
+    row = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("t"), F.count(label).alias("u")).first()
+    return int(row["t"]), int(row["u"])
+
+
 def distribution(df: DataFrame, label: str, digits: int = 2) -> DataFrame:
     """Count and share per non-null label, largest first (ties by label)."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    with_total = counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
-    return (with_total.where(F.col(label).isNotNull())
-            .select(label, "n", share(F.col("n"), F.col("total"), digits).alias("pct"), "total")
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).persist()
+    total, _ = label_totals(counts, label)
+    t = F.lit(total).cast("bigint")
+    return (counts.where(F.col(label).isNotNull())
+            .select(label, "n", share(F.col("n"), t, digits).alias("pct"), t.alias("total"))
             .orderBy(F.col("n").desc(), F.col(label)))
 
 
@@ -79,13 +90,12 @@ def with_city(postings: DataFrame) -> DataFrame:
 
 def top_locations(postings: DataFrame, k: int = 15) -> DataFrame:
     """Cities with most postings, their shares, and the number of distinct cities."""
-    counts = with_city(postings).groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    stats = counts.select("city", "n", F.sum("n").over(everything).alias("total"),
-                          F.count("city").over(everything).alias("unique_locations"))
-    top = top_k(stats.where(F.col("city").isNotNull()), "city", k, rank=False)
-    return top.select("city", "n", share(F.col("n"), F.col("total"), 2).alias("pct"),
-                      F.col("unique_locations").cast("bigint").alias("unique_locations"), "total")
+    counts = with_city(postings).groupBy("city").agg(F.count(F.lit(1)).alias("n")).persist()
+    total, unique = label_totals(counts, "city")
+    top = top_k(counts.where(F.col("city").isNotNull()), "city", k, rank=False)
+    t = F.lit(total).cast("bigint")
+    return top.select("city", "n", share(F.col("n"), t, 2).alias("pct"),
+                      F.lit(unique).cast("bigint").alias("unique_locations"), t.alias("total"))
 
 
 def dataset_summary(postings: DataFrame) -> DataFrame:
@@ -98,9 +108,10 @@ def dataset_summary(postings: DataFrame) -> DataFrame:
 
 def top_companies(jobs: DataFrame, k: int = 10) -> DataFrame:
     """Top recruiting companies (exact values) and the number of distinct companies."""
-    counts = jobs.where(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("n_companies", F.count(F.lit(1)).over(Window.partitionBy()))
-    return top_k(counts, "company", k).select("rank", "company", "n", "n_companies")
+    counts = jobs.where(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("n")).persist()
+    _, n_companies = label_totals(counts, "company")
+    return top_k(counts, "company", k).select("rank", "company", "n",
+                                              F.lit(n_companies).cast("bigint").alias("n_companies"))
 
 
 def top_api_labels(offers: DataFrame, k: int = 10) -> DataFrame:
