@@ -157,9 +157,9 @@ def skill_merge(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 def job_skill_merge(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The posting-skill bridge with the records' unseen links added."""
     std = _standard(spark, tables_dir, as_of).persist()
-    jobs = loads.upsert_postings(inputs.wh_jobs(spark, tables_dir), std, as_of)
+    jobs = loads.upsert_postings(inputs.wh_jobs(spark, tables_dir), std, as_of).persist()
     skills = loads.merge_skills(inputs.wh_skills(spark, tables_dir),
-                                std.select(F.explode("skills").alias("name")), as_of)
+                                std.select(F.explode("skills").alias("name")), as_of).persist()
     return loads.merge_job_skills(inputs.wh_job_skills(spark, tables_dir), loads.skill_pairs(std), jobs, skills)
 
 

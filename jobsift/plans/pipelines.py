@@ -62,17 +62,22 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
     out: dict[str, DataFrame] = {}
     if write_snapshot:
         out["snapshot"] = loads.write_json_snapshot(std.select(*postings.STANDARD_COLUMNS), f"{run_dir}/snapshot")
-    new_jobs = loads.upsert_postings(jobs, std, as_of)
-    new_skills = loads.merge_skills(skills, std.select(F.explode("skills").alias("name")), as_of)
-    new_links = loads.merge_job_skills(bridge, loads.skill_pairs(std), new_jobs, new_skills)
-    for name, df, enabled in (("jobs", new_jobs, write_jobs), ("skills", new_skills, write_skills),
-                              ("job_skills", new_links, write_links)):
-        if enabled:
-            path = f"{run_dir}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
-        else:
-            out[name] = df
+
+    def settle(name: str, df: DataFrame, enabled: bool) -> DataFrame:
+        # The written table (or, with the sink off, a persisted copy) feeds the
+        # next step, so no upstream step is computed twice.
+        if not enabled:
+            out[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+            return out[name]
+        path = f"{run_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+        return out[name]
+
+    new_jobs = settle("jobs", loads.upsert_postings(jobs, std, as_of), write_jobs)
+    new_skills = settle("skills", loads.merge_skills(skills, std.select(F.explode("skills").alias("name")), as_of),
+                        write_skills)
+    settle("job_skills", loads.merge_job_skills(bridge, loads.skill_pairs(std), new_jobs, new_skills), write_links)
     return out
 
 
