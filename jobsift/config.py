@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", app: str = "jobsift", shuffle_partit
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # MIN/MAX/COUNT over Parquet answered from file footers (next-id lookups).
+        .config("spark.sql.parquet.aggregatePushdown", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

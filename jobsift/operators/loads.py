@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -47,13 +48,17 @@ def append_new(target: DataFrame, batch: DataFrame, out_dir: str, key: str = "id
     Writes only the new rows to ``out_dir`` and returns (target ∪ new rows,
     counts of appended and skipped rows). Appending the same batch again adds
     nothing, and the result does not depend on how the batch is chunked.
+    The batch is computed once (persisted); both counts are metrics observed
+    during the write, not extra passes.
     """
-    batch = batch.select(*target.columns)
-    fresh = anti_join_small(batch, target, [key])
-    obs = Observation("append")
-    fresh.observe(obs, F.count(F.lit(1)).alias("appended")).write.mode("errorifexists").parquet(out_dir)
-    appended = int(obs.get.get("appended", 0))
-    total = batch.count()
+    batch = batch.select(*target.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    seen, kept = Observation("batch"), Observation("appended")
+    present = target.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    fresh = (batch.observe(seen, F.count(F.lit(1)).alias("n"))
+             .join(present, key, "left_anti").observe(kept, F.count(F.lit(1)).alias("n")))
+    fresh.write.mode("errorifexists").parquet(out_dir)
+    total, appended = int(seen.get.get("n", 0)), int(kept.get.get("n", 0))
+    batch.unpersist()
     counts = {"appended": appended, "skipped": total - appended}
     log.info("appended %d row(s), skipped %d existing key(s)", counts["appended"], counts["skipped"])
     written = target.sparkSession.read.schema(target.schema).parquet(out_dir)
