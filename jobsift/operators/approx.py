@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,20 +14,21 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     return shares.where(F.col(column).isNotNull() & (F.col("share") >= F.lit(min_share)))
 
 
-def approx_distincts(measures: dict[str, DataFrame], exact_below: int = 1000, rsd: float = 0.02) -> DataFrame:
+def approx_distincts(sources: list[tuple[DataFrame, dict[str, Column]]], exact_below: int = 1000,
+                     rsd: float = 0.02) -> DataFrame:
     """Estimated distinct count per measure; measures under ``exact_below`` are counted exactly.
 
-    ``measures`` maps a name to a one-column DataFrame of values. One sketch
-    pass (HyperLogLog++, relative error ``rsd``) sizes every measure; only
-    small measures get a second, exact pass, which is cheap because their
-    distinct values are few.
+    ``sources`` pairs a DataFrame with the measures (name → value column) read
+    from it. Each DataFrame gets one sketch pass (HyperLogLog++, relative
+    error ``rsd``) covering all its measures; only measures whose estimate is
+    small get a second, exact pass, which is cheap because their distinct
+    values are few.
     """
     rows = []
-    for name, values in measures.items():
-        col = values.columns[0]
-        estimate = values.agg(F.approx_count_distinct(col, rsd).alias("e")).first()["e"]
-        if estimate < 2 * exact_below:
-            estimate = values.agg(F.count_distinct(col).alias("e")).first()["e"]
-        rows.append((name, float(estimate)))
-    spark = next(iter(measures.values())).sparkSession
+    spark = sources[0][0].sparkSession
+    for df, measures in sources:
+        sketch = df.agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in measures.items()]).first()
+        small = {n: c for n, c in measures.items() if sketch[n] < 2 * exact_below}
+        exact = df.agg(*[F.count_distinct(c).alias(n) for n, c in small.items()]).first() if small else {}
+        rows += [(n, float(exact[n] if n in small else sketch[n])) for n in measures]
     return spark.createDataFrame(rows, "measure string, estimate double")

@@ -71,12 +71,11 @@ def approx_report_distincts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct skills, companies, cities and sources, estimated by sketch where large."""
     pws = _pws(spark, tables_dir)
     jobs = inputs.wh_jobs(spark, tables_dir)
-    return approx.approx_distincts({
-        "skills": pws.select(F.explode("skills").alias("v")),
-        "companies": jobs.select(F.col("company").alias("v")),
-        "cities": jobs.select(derive_city(F.col("location")).alias("v")),
-        "sources": jobs.select(F.col("source").alias("v")),
-    })
+    return approx.approx_distincts([
+        (pws.select(F.explode("skills").alias("skill")), {"skills": F.col("skill")}),
+        (jobs, {"companies": F.col("company"), "cities": derive_city(F.col("location")),
+                "sources": F.col("source")}),
+    ])
 
 
 def warehouse_postings_read(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:

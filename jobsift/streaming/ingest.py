@@ -181,16 +181,12 @@ def daily_counts_handler(out_root: str, late_after_days: int = LATE_AFTER_DAYS):
             .write.mode("overwrite").parquet(f"{target}/partials")
         exploded.where(F.col("o.id").isNotNull() & (F.col("o.id") != "")).select("day", F.col("o.id").alias("id")) \
             .distinct().write.mode("overwrite").parquet(f"{target}/day_ids")
-        _mark_done(spark_of(batch), target)
+        _mark_done(batch.sparkSession, target)
         files.unpersist()
 
     return handle
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def count_offers_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_root: str,
                         max_files: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the streaming per-day offer count over API page chunks."""
