@@ -212,3 +212,78 @@ def approx_frequent_companies(spark: SparkSession, tables_dir: str, min_share: f
         "entreprise_nom", "company")
 
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their names. OFFER_ROWS_CTE states the offer rows of readable pages; the
+# queries below build on it.
+
+OFFER_ROWS_CTE = """
+WITH pages AS (
+  SELECT store, file_name, body -> '$.resultats' AS r, body ->> '$."Content-Range"' AS content_range
+  FROM api_files
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body -> '$.resultats') = 'ARRAY'),
+elems AS (
+  SELECT store, file_name, content_range, CAST(i AS INTEGER) AS position, r -> ('$[' || i || ']') AS o
+  FROM pages, range(CAST(json_array_length(r) AS BIGINT)) t(i)),
+offer_rows AS (
+  SELECT store, file_name, position, content_range,
+         o ->> 'id' AS id, o ->> 'intitule' AS intitule, o ->> 'description' AS description,
+         o ->> 'dateCreation' AS dateCreation, o ->> 'dateActualisation' AS dateActualisation,
+         o ->> 'typeContrat' AS typeContrat, o ->> 'typeContratLibelle' AS typeContratLibelle,
+         o ->> 'experienceLibelle' AS experienceLibelle,
+         CASE json_type(o -> 'salaire') WHEN 'OBJECT' THEN o -> 'salaire' ->> 'libelle'
+                                        WHEN 'VARCHAR' THEN o ->> 'salaire' END AS salaire_libelle,
+         o -> 'entreprise' ->> 'nom' AS entreprise_nom, o -> 'lieuTravail' ->> 'libelle' AS lieu_travail_libelle,
+         o -> 'origineOffre' ->> 'urlOrigine' AS url_origine,
+         CASE WHEN json_type(o -> 'competences') = 'ARRAY'
+              THEN list_transform(CAST(o -> 'competences' AS JSON[]), lambda c: c ->> 'libelle') END AS competences
+  FROM elems WHERE json_type(o) = 'OBJECT')
+"""
+
+OFFER_ROWS_SQL = OFFER_ROWS_CTE + "SELECT * FROM offer_rows"
+
+FLATTEN_OFFERS_SQL = OFFER_ROWS_CTE + """
+SELECT store, file_name, position, id, intitule AS title, entreprise_nom AS company,
+       lieu_travail_libelle AS location, typeContratLibelle AS contract, experienceLibelle AS experience,
+       dateCreation AS created, url_origine AS url
+FROM offer_rows
+"""
+
+OFFER_DEDUP_SQL = OFFER_ROWS_CTE + """
+SELECT id, store, file_name, position, intitule, description, dateCreation, dateActualisation, typeContrat,
+       salaire_libelle, entreprise_nom, lieu_travail_libelle
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY CASE store WHEN 'local' THEN 0 WHEN 's3' THEN 1
+                                                                   ELSE 2 END, store, file_name, position) AS rn
+      FROM offer_rows WHERE id IS NOT NULL AND id <> '')
+WHERE rn = 1
+"""
+
+OVERLAY_OFFER_STORES_SQL = OFFER_ROWS_CTE + """
+SELECT store, file_name, position, id, intitule, dateActualisation FROM offer_rows
+WHERE store = 'local'
+   OR (store = 's3' AND file_name NOT IN (SELECT file_name FROM api_files WHERE store = 'local'))
+"""
+
+TOP_COMPETENCES_SQL = OFFER_ROWS_CTE + """
+, firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+               CASE store WHEN 'local' THEN 0 WHEN 's3' THEN 1 ELSE 2 END, store, file_name, position) AS rn
+             FROM offer_rows WHERE id IS NOT NULL AND id <> '') WHERE rn = 1),
+  labels AS (SELECT unnest(competences) AS label FROM firsts),
+  counts AS (SELECT label, count(*) AS n FROM labels WHERE label IS NOT NULL GROUP BY label)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank, label, n
+FROM counts ORDER BY n DESC, label LIMIT 10
+"""
+
+DAILY_OFFER_VOLUME_SQL = OFFER_ROWS_CTE + """
+, f AS (SELECT store, file_name, json_valid(body) AS ok,
+               CAST(try_strptime(list_filter(string_split(file_name, '_'),
+                                             lambda t: regexp_full_match(t, '[0-9]{8}'))[1], '%Y%m%d') AS DATE) AS day
+        FROM api_files),
+  fa AS (SELECT day, count(*) AS n_files, count(*) FILTER (WHERE NOT ok) AS n_bad_files
+         FROM f WHERE day IS NOT NULL GROUP BY day),
+  oa AS (SELECT f.day, count(*) AS n_offers, count(DISTINCT CASE WHEN o.id <> '' THEN o.id END) AS n_ids
+         FROM offer_rows o JOIN f USING (store, file_name) WHERE f.day IS NOT NULL GROUP BY f.day)
+SELECT fa.day, fa.n_files, fa.n_bad_files, COALESCE(oa.n_offers, 0) AS n_offers, COALESCE(oa.n_ids, 0) AS n_ids
+FROM fa LEFT JOIN oa USING (day)
+"""

@@ -241,3 +241,21 @@ def _day(v) -> _dt.date:
         return v
     return _dt.date.fromisoformat(str(v))
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their names.
+
+LOAD_COUNTS_SQL = """
+WITH pages AS (SELECT body -> '$.resultats' AS r FROM api_files
+               WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body -> '$.resultats') = 'ARRAY'),
+     recs AS (SELECT CASE json_type(body)
+                       WHEN 'ARRAY' THEN len(list_filter(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT'))
+                       WHEN 'OBJECT' THEN 1 ELSE 0 END AS n
+              FROM scrape_files WHERE path LIKE '%/processed/%' AND json_valid(body))
+SELECT 'france_travail' AS source,
+       CAST((SELECT COALESCE(sum(len(list_filter(CAST(r AS JSON[]), lambda e: json_type(e) = 'OBJECT'))), 0)
+             FROM pages) AS BIGINT) AS n_records,
+       (SELECT count(*) FROM pages) AS n_files
+UNION ALL
+SELECT 'welcome_jungle', CAST((SELECT COALESCE(sum(n), 0) FROM recs) AS BIGINT), (SELECT count(*) FROM recs)
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from jobsift.plans import page_jobs, setup_jobs, warehouse_jobs
+from jobsift.plans import api_jobs, page_jobs, pipelines, setup_jobs, warehouse_jobs
 
 CASES = {
     "postings_with_skills": (warehouse_jobs.postings_with_skills, warehouse_jobs.POSTINGS_WITH_SKILLS_SQL),
@@ -23,6 +23,13 @@ CASES = {
     "search_grid": (setup_jobs.search_grid, setup_jobs.SEARCH_GRID_SQL),
     "collection_coverage": (setup_jobs.collection_coverage, setup_jobs.COLLECTION_COVERAGE_SQL),
     "latest_page_fetch": (page_jobs.latest_page_fetch, page_jobs.LATEST_PAGE_FETCH_SQL),
+    "offer_rows": (api_jobs.offer_rows, api_jobs.OFFER_ROWS_SQL),
+    "flatten_offers": (api_jobs.flatten_offers, api_jobs.FLATTEN_OFFERS_SQL),
+    "offer_dedup": (api_jobs.offer_dedup, api_jobs.OFFER_DEDUP_SQL),
+    "overlay_offer_stores": (api_jobs.overlay_offer_stores, api_jobs.OVERLAY_OFFER_STORES_SQL),
+    "top_competences": (api_jobs.top_competences, api_jobs.TOP_COMPETENCES_SQL),
+    "daily_offer_volume": (api_jobs.daily_offer_volume, api_jobs.DAILY_OFFER_VOLUME_SQL),
+    "load_counts": (pipelines.load_counts, pipelines.LOAD_COUNTS_SQL),
 }
 
 
