@@ -169,3 +169,61 @@ def raw_batch_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_raw_postings(_batches(spark, tables_dir), new_run_dir(spark, "raw-board"))
 
 
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their names.
+
+POSTING_RECORDS_CTE = """
+WITH rf AS (SELECT path, store, body FROM scrape_files WHERE path LIKE '%/processed/%' AND json_valid(body)),
+elems AS (
+  SELECT path, store, CAST(i AS INTEGER) AS position,
+         CASE json_type(body) WHEN 'ARRAY' THEN body -> ('$[' || i || ']') ELSE body END AS r
+  FROM rf, range(CASE json_type(body) WHEN 'ARRAY' THEN CAST(json_array_length(body) AS BIGINT)
+                                      WHEN 'OBJECT' THEN 1 ELSE 0 END) t(i)),
+posting_records AS (
+  SELECT path, store, position, r ->> 'title' AS title, r ->> 'company' AS company, r ->> 'location' AS location,
+         r ->> 'description' AS description, r ->> 'url' AS url, r ->> 'contract_type' AS contract_type,
+         r ->> 'source' AS source, r ->> 'scraped_at' AS scraped_at
+  FROM elems WHERE json_type(r) = 'OBJECT')
+"""
+
+POSTING_RECORDS_SQL = POSTING_RECORDS_CTE + "SELECT * FROM posting_records"
+
+SOURCE_ATTRIBUTION_SQL = POSTING_RECORDS_CTE + """
+SELECT path, position, url,
+       COALESCE(source, CASE WHEN lower(url) LIKE '%pole-emploi%' THEN 'POLE_EMPLOI'
+                             WHEN lower(url) LIKE '%welcometothejungle%' THEN 'WELCOME_JUNGLE'
+                             ELSE 'AUTRE' END) AS source
+FROM posting_records
+"""
+
+POSTING_PREVIEW_SQL = POSTING_RECORDS_CTE + """
+SELECT path, position, title, company, location, contract_type, url,
+       CASE WHEN description IS NULL OR description = 'Description non disponible' THEN NULL
+            ELSE substr(description, 1, 200) || '...' END AS excerpt,
+       CASE WHEN description IS NULL OR description = 'Description non disponible' THEN NULL
+            ELSE CAST(length(description) AS INTEGER) END AS description_length
+FROM posting_records ORDER BY path, position LIMIT 3
+"""
+
+SCRAPE_BATCH_POSTINGS_CTE = """
+WITH bf AS (SELECT path, body FROM scrape_files
+            WHERE path LIKE '%/raw/%' AND json_valid(body) AND json_type(body) = 'OBJECT'
+              AND json_type(body -> '$.jobs') = 'ARRAY'),
+elems AS (SELECT path, body -> '$.metadata' AS m, CAST(i AS INTEGER) AS position,
+                 body -> '$.jobs' -> ('$[' || i || ']') AS j
+          FROM bf, range(CAST(json_array_length(body -> '$.jobs') AS BIGINT)) t(i)),
+batch_postings AS (
+  SELECT path, position, m ->> 'source' AS source, m ->> 'query' AS query, m ->> 'location' AS location,
+         m ->> 'timestamp' AS batch_timestamp, TRY_CAST(m ->> 'total_jobs' AS INTEGER) AS total_jobs,
+         j ->> 'url' AS url, j ->> 'title' AS title, j ->> 'company' AS company, j ->> 'location' AS job_location,
+         j ->> 'contract_type' AS contract_type, j ->> 'description' AS description, j ->> 'category' AS category,
+         j ->> 'experience' AS experience, j ->> 'salary' AS salary, j ->> 'publication_date' AS publication_date
+  FROM elems WHERE json_type(j) = 'OBJECT')
+"""
+
+SCRAPE_BATCH_POSTINGS_SQL = SCRAPE_BATCH_POSTINGS_CTE + "SELECT * FROM batch_postings"
+
+SEARCH_MERGE_SQL = SCRAPE_BATCH_POSTINGS_CTE + """
+SELECT path, position, query, url, title, company, job_location, contract_type FROM batch_postings
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from jobsift.plans import api_jobs, page_jobs, pipelines, setup_jobs, warehouse_jobs
+from jobsift.plans import api_jobs, board_jobs, page_jobs, pipelines, setup_jobs, warehouse_jobs
 
 CASES = {
     "postings_with_skills": (warehouse_jobs.postings_with_skills, warehouse_jobs.POSTINGS_WITH_SKILLS_SQL),
@@ -30,6 +30,11 @@ CASES = {
     "top_competences": (api_jobs.top_competences, api_jobs.TOP_COMPETENCES_SQL),
     "daily_offer_volume": (api_jobs.daily_offer_volume, api_jobs.DAILY_OFFER_VOLUME_SQL),
     "load_counts": (pipelines.load_counts, pipelines.LOAD_COUNTS_SQL),
+    "posting_records": (board_jobs.posting_records, board_jobs.POSTING_RECORDS_SQL),
+    "source_attribution": (board_jobs.source_attribution, board_jobs.SOURCE_ATTRIBUTION_SQL),
+    "posting_preview": (board_jobs.posting_preview, board_jobs.POSTING_PREVIEW_SQL),
+    "scrape_batch_postings": (board_jobs.scrape_batch_postings, board_jobs.SCRAPE_BATCH_POSTINGS_SQL),
+    "search_merge": (board_jobs.search_merge, board_jobs.SEARCH_MERGE_SQL),
 }
 
 
