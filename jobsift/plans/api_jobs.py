@@ -13,10 +13,13 @@ from jobsift.sources import api
 
 
 def offer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per offer of every readable API page."""
+    """One row per offer of every readable API page.
+
+    Pages read and unreadable pages are counted as the ``api_pages`` observed
+    metrics of the query that consumes the result.
+    """
     files = inputs.api_files(spark, tables_dir)
-    api.count_unreadable(files)
-    return api.offer_rows(files).select(*api.OFFER_COLUMNS)
+    return api.offer_rows(files, observation="api_pages").select(*api.OFFER_COLUMNS)
 
 
 def _offers(spark, tables_dir) -> DataFrame:

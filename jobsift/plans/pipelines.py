@@ -9,6 +9,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from jobsift import schemas
 from jobsift.config import as_of_value, new_run_dir
@@ -27,11 +28,14 @@ def load_api_offers(files: DataFrame, target: DataFrame, out_dir: str, start, en
     adds nothing.
     """
     selected = api.overlay_stores(api.files_in_range(files, start, end))
-    rows = api.offer_rows(selected)
+    pages = Observation("api_pages")
+    rows = api.offer_rows(selected, observation=pages)
     enriched = offers.enrich_offers(offers.dedupe_offers(rows), as_of)
     if csv_dir:
+        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
         loads.write_csv_export(enriched.select(*offers.ENRICHED_COLUMNS), csv_dir)
     result, counts = loads.append_new(target, offers.to_warehouse_shape(enriched), out_dir)
+    counts["unreadable_pages"] = api.log_unreadable(pages)
     log.info("API load %s..%s: %s", start, end, counts)
     return result, counts
 

@@ -45,13 +45,20 @@ def salaire_label(raw: Column) -> Column:
     return F.when(is_object, F.get_json_object(raw, "$.libelle")).otherwise(raw)
 
 
-def offer_rows(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def offer_rows(files: DataFrame, carry: tuple[str, ...] = (), observation=None) -> DataFrame:
     """One row per offer of every page that parses, with store, file name and position.
 
     Pages that do not parse, or lack ``resultats``, give no rows. Columns named
-    in ``carry`` are passed through from the file table.
+    in ``carry`` are passed through from the file table. With ``observation``
+    (an ``Observation`` or a metric name), the numbers of pages read and of
+    unreadable pages are recorded as metrics of the same pass, so they cost
+    no second parse.
     """
-    pages = parse_pages(files).where("parsed")
+    pages = parse_pages(files)
+    if observation is not None:
+        pages = pages.observe(observation, F.count(F.lit(1)).alias("pages"),
+                              F.count(F.when(~F.col("parsed"), 1)).alias("unreadable"))
+    pages = pages.where("parsed")
     exploded = pages.select(
         "store", "file_name", *carry, F.col("page.`Content-Range`").alias("content_range"),
         F.posexplode("page.resultats").alias("position", "o"),
@@ -73,9 +80,9 @@ def offer_rows(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def count_unreadable(files: DataFrame) -> int:
-    """Number of pages whose body does not parse (logged by the loads)."""
-    n = parse_pages(files).where(~F.col("parsed")).count()
+def log_unreadable(observation) -> int:
+    """Log the unreadable pages counted by an ``offer_rows`` observation (after its action)."""
+    n = int(observation.get.get("unreadable", 0))
     if n:
         log.warning("%d API page(s) could not be parsed and were skipped", n)
     return n
