@@ -36,6 +36,10 @@ def build_session(master: str = "local[*]", app: str = "jobsift", shuffle_partit
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Shuffled offers and pages are small in bytes (compressed text) but
+        # costly per row (regex and HTML work); a small minimum keeps one task
+        # per core after a shuffle of a few MB instead of merging into one or two.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # MIN/MAX/COUNT over Parquet answered from file footers (next-id lookups).
