@@ -184,3 +184,24 @@ def skills_by_city(postings: DataFrame, k: int = 5) -> DataFrame:
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.join(city_sizes, "city").select(
         "city", "rank", "skill", "n", (F.col("n") / F.col("city_n")).alias("share"))
+
+
+def skill_demand_by_month(postings: DataFrame) -> DataFrame:
+    """Postings per (scrape month, skill): demand over time; postings without a scrape time are left out."""
+    dated = postings.where(F.col("scraped_at").isNotNull()).select(
+        F.date_trunc("month", "scraped_at").cast("date").alias("month"), "id",
+        F.explode(F.array_distinct("skills")).alias("skill"))
+    return dated.groupBy("month", "skill").agg(F.count(F.lit(1)).alias("n"))
+
+
+def company_contract_mix(jobs: DataFrame, k: int = 10) -> DataFrame:
+    """Contract-type counts and shares within each of the ``k`` companies with most postings.
+
+    Null contract types count in the company's total but get no row.
+    """
+    counts = jobs.where(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.col("n").desc(), F.col("company")).limit(k).withColumnRenamed("n", "company_n")
+    mix = (jobs.join(F.broadcast(top), "company")
+           .groupBy("company", "company_n", "contract_type").agg(F.count(F.lit(1)).alias("n")))
+    return mix.where(F.col("contract_type").isNotNull()).select(
+        "company", "contract_type", "n", (F.col("n") / F.col("company_n")).alias("share"))

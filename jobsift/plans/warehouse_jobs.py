@@ -156,3 +156,27 @@ FROM r JOIN sizes s USING (city) WHERE r.rank <= 5
 """
 
 WAREHOUSE_POSTINGS_READ_SQL = "SELECT * FROM wh_jobs"
+
+
+def skill_demand_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per month and skill, for demand over time."""
+    return reports.skill_demand_by_month(_pws(spark, tables_dir))
+
+
+def company_contract_mix(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Contract-type mix of the top recruiting companies."""
+    return reports.company_contract_mix(inputs.wh_jobs(spark, tables_dir), k)
+
+
+SKILL_DEMAND_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', j.scraped_at) AS DATE) AS month, k.name AS skill, count(DISTINCT j.id) AS n
+FROM wh_jobs j JOIN wh_job_skills js ON js.job_id = j.id JOIN wh_skills k ON k.id = js.skill_id
+WHERE j.scraped_at IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPANY_CONTRACT_MIX_SQL = """
+WITH c AS (SELECT company, count(*) AS company_n FROM wh_jobs WHERE company IS NOT NULL GROUP BY company
+           ORDER BY company_n DESC, company LIMIT 10)
+SELECT j.company, j.contract_type, count(*) AS n, count(*) / c.company_n AS share
+FROM wh_jobs j JOIN c USING (company) WHERE j.contract_type IS NOT NULL GROUP BY j.company, j.contract_type, c.company_n
+"""

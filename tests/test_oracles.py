@@ -35,6 +35,8 @@ CASES = {
     "posting_preview": (board_jobs.posting_preview, board_jobs.POSTING_PREVIEW_SQL),
     "scrape_batch_postings": (board_jobs.scrape_batch_postings, board_jobs.SCRAPE_BATCH_POSTINGS_SQL),
     "search_merge": (board_jobs.search_merge, board_jobs.SEARCH_MERGE_SQL),
+    "skill_demand_by_month": (warehouse_jobs.skill_demand_by_month, warehouse_jobs.SKILL_DEMAND_BY_MONTH_SQL),
+    "company_contract_mix": (warehouse_jobs.company_contract_mix, warehouse_jobs.COMPANY_CONTRACT_MIX_SQL),
 }
 
 
