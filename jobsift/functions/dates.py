@@ -93,9 +93,10 @@ _UNIT_DAYS = {"jour": 1, "jours": 1, "semaine": 7, "semaines": 7, "mois": 30,
               "an": 365, "ans": 365, "année": 365, "années": 365}
 
 
-def resolve_publication_date(text: Column, as_of: _dt.datetime) -> Column:
+def resolve_publication_date(text: Column, as_of: _dt.datetime | Column) -> Column:
     """``il y a N <unit>`` to ``as_of`` minus N units, as ``yyyy-MM-ddTHH:mm:ssZ``.
 
+    ``as_of`` is the run time, or a column such as each page's fetch time.
     Other units keep the sentinel; text without ``il y a`` passes through.
     """
     low = F.lower(text)
@@ -103,7 +104,8 @@ def resolve_publication_date(text: Column, as_of: _dt.datetime) -> Column:
     unit = F.regexp_extract(low, _RELATIVE, 2)
     per_unit = F.create_map(*[x for k, v in _UNIT_DAYS.items() for x in (F.lit(k), F.lit(v))])[unit]
     days = n * per_unit
-    when_ts = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(days)
+    base = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    when_ts = base.cast("timestamp_ntz") - F.make_dt_interval(days)
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(~low.contains("il y a"), text)
             .when(days.isNotNull(), F.date_format(when_ts, "yyyy-MM-dd'T'HH:mm:ss'Z'"))

@@ -167,8 +167,8 @@ def mine_salary(label: Column) -> Column:
             .otherwise(F.lit(SENTINELS["salary"])))
 
 
-def publication_date(time_attr: Column, date_text: Column, as_of: _dt.datetime) -> Column:
-    """The ``<time datetime>`` value, else the resolved date text, else the sentinel."""
+def publication_date(time_attr: Column, date_text: Column, as_of: _dt.datetime | Column) -> Column:
+    """The ``<time datetime>`` value, else the date text resolved against ``as_of``, else the sentinel."""
     return F.coalesce(F.nullif(time_attr, F.lit("")), dates.resolve_publication_date(date_text, as_of),
                       F.lit(SENTINELS["publication_date"]))
 
@@ -211,7 +211,10 @@ def pages_to_postings(raw: DataFrame, as_of=None) -> DataFrame:
                    F.lit(SENTINELS["experience"])).alias("experience"),
         mine_salary(F.col("salary")).alias("salary"),
         F.coalesce(F.col("category"), F.lit(SENTINELS["category"])).alias("category"),
-        publication_date(F.col("time_datetime"), F.col("date_text"), run_time).alias("publication_date"),
+        # Relative dates count back from when the page was fetched (the run time if unknown).
+        publication_date(F.col("time_datetime"), F.col("date_text"),
+                         F.coalesce(F.col("fetched_at"), F.lit(run_time).cast("timestamp_ntz")))
+        .alias("publication_date"),
         choose_description(F.col("description_candidates"), F.col("description_first"),
                            F.col("main_sections")).alias("description"),
         body.alias("body_text"),
