@@ -47,9 +47,15 @@ def flatten_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_offer_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Required offer columns present (null when missing); warns about missing output columns."""
+    """Required offer columns present (null when missing).
+
+    Also checks, from the schema alone, that enrichment of these rows yields
+    every expected output column, and warns about any that are absent.
+    """
     rows = offers.ensure_columns(_offers(spark, tables_dir))
-    offers.ensure_columns(rows, expected=offers.EXPECTED_OUTPUT_COLUMNS)
+    missing = offers.missing_output_columns(offers.enrich_offers(rows))
+    if missing:
+        offers.log.warning("expected output columns are missing: %s", ", ".join(missing))
     return rows.select("store", "file_name", "position", "id", "intitule", "description", "dateCreation")
 
 
