@@ -39,22 +39,30 @@ def link_keys(records: DataFrame) -> DataFrame:
     return by_url.unionByName(by_name).distinct()
 
 
-def connected_labels(members: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def connected_labels(members: DataFrame, checkpoint_every: int = 3, salt: int = 16) -> DataFrame:
     """(record_key, label): the smallest record key of each record's component.
 
     Iterates until no label changes; there is no round limit, so the result
-    is exact whatever the component diameter.
+    is exact whatever the component diameter. The join that hands each link's
+    label back to its members is salted: members carry one of ``salt``
+    buckets (a hash of the record key) and each link's label row is copied
+    to every bucket, so a link shared by a large share of all records is
+    spread over ``salt`` tasks.
     """
     spark = members.sparkSession
     shared_dir(spark)
     labels = members.select("record_key").distinct().withColumn("label", F.col("record_key"))
     labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+    members = members.withColumn("_salt", F.pmod(F.xxhash64("record_key"), F.lit(salt)).cast("int"))
     members = members.persist(StorageLevel.MEMORY_AND_DISK)
+    buckets = F.sequence(F.lit(0), F.lit(salt - 1))
     rounds = 0
     while True:
         rounds += 1
         per_link = members.join(labels, "record_key").groupBy("link").agg(F.min("label").alias("label"))
-        reached = members.join(per_link, "link").groupBy("record_key").agg(F.min("label").alias("reached"))
+        per_link_salted = per_link.withColumn("_salt", F.explode(buckets))
+        reached = (members.join(per_link_salted, ["link", "_salt"])
+                   .groupBy("record_key").agg(F.min("label").alias("reached")))
         new = (labels.join(reached, "record_key", "left")
                .select("record_key", F.least("label", F.coalesce("reached", "label")).alias("label"),
                        (F.col("reached") < F.col("label")).alias("_moved")))

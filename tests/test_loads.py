@@ -39,6 +39,7 @@ def test_append_skips_existing_ids_and_is_repeatable(spark, tmp_path):
 
 
 def jobs_table(spark):
+    # Made-up postings for the test.
     rows = [
         (1, "T1", "C1", "L1", "CDI", "d1", "u1", "S", T0, T0),
         (5, "T2", "C2", "L2", "CDD", "d2", "u2", "S", T0, T0),
@@ -97,6 +98,7 @@ def test_skill_and_link_merges(spark):
 
 
 def test_clusters_match_union_find(spark):
+    # Made-up records with random links, checked against a union-find over all pairs.
     rng = random.Random(7)
     recs = []
     for i in range(60):
