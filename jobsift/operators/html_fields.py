@@ -123,7 +123,9 @@ def _raw_text(node: Node, out: list) -> None:
                 out.append("\n")
 
 
-_SPACES = re.compile(r"[ \t\f\v  -   　]+")
+# Spaces within a line: tabs, form feeds, and the Unicode space separators
+# (no-break, en/em and thin spaces, narrow no-break, ideographic).
+_SPACES = re.compile(r"[ \t\f\v\u00a0\u2000-\u200a\u202f\u205f\u3000]+")
 
 
 def text_of(node: Node) -> str:
@@ -214,7 +216,6 @@ class Document:
         for i, n in enumerate(_descendants(root)):
             self.order[id(n)] = i
             self.by_tag.setdefault(n.tag, []).append(n)
-            n.attrs.setdefault("class", n.attrs.get("class", ""))
 
 
 def _is_descendant(node: Node, ancestor: Node) -> bool:
