@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift import schemas
@@ -108,33 +109,58 @@ TABLE_SCHEMAS = {"jobs": schemas.JOBS, "skills": schemas.SKILLS, "job_skills": s
 
 def current_tables(spark: SparkSession, base: dict[str, DataFrame], out_root: str,
                    before: int | None = None) -> dict[str, DataFrame]:
-    """The newest committed version of each posting table (the base tables when none)."""
+    """The posting tables as of the committed batches before ``before``.
+
+    Batches store deltas only: the posting rows they changed or added, and
+    the skills and links they added. Postings are the base rows plus every
+    delta row, keeping the newest version of each id (a partial-aggregating
+    ``max_by`` on the batch number); skills and links are append-only unions.
+    """
     paths = committed_batches(spark, out_root, before)
-    if not paths:
-        return dict(base)
-    last = paths[-1]
-    return {name: spark.read.schema(schema).parquet(f"{last}/{name}") for name, schema in TABLE_SCHEMAS.items()}
+    jobs = base["jobs"].withColumn("_batch", F.lit(-1))
+    skills, links = base["skills"], base["job_skills"]
+    if paths:
+        def deltas(name):
+            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*[f"{p}/{name}" for p in paths])
+        versioned = T.StructType(schemas.JOBS.fields + [T.StructField("_batch", T.IntegerType())])
+        numbered = spark.read.schema(versioned).parquet(*[f"{p}/jobs" for p in paths])
+        jobs = jobs.unionByName(numbered)
+        skills = skills.unionByName(deltas("skills"))
+        links = links.unionByName(deltas("job_skills"))
+    cols = [f.name for f in schemas.JOBS.fields]
+    newest = jobs.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("j")).select("j.*")
+    return {"jobs": newest, "skills": skills, "job_skills": links}
 
 
 def posting_upsert_handler(base: dict[str, DataFrame], out_root: str, as_of=None):
-    """foreachBatch body: standardise the batch's record files and upsert jobs, skills and links together."""
+    """foreachBatch body: standardise the batch's record files and upsert jobs, skills and links together.
+
+    Only the batch's own changes are written: postings whose URL is in the
+    batch (updated or new), new skill names and new links.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = board.posting_records(batch, carry=("modified_at",))
         std = postings.standardise_postings(records, as_of, carry=("modified_at",)).persist()
         cur = current_tables(spark, base, out_root, before=batch_id)
-        jobs = loads.upsert_postings(cur["jobs"], std, as_of, order=("modified_at", "path", "position"))
-        skills = loads.merge_skills(cur["skills"], std.select(F.explode("skills").alias("name")), as_of)
+        cur["jobs"] = cur["jobs"].persist()
+        jobs = loads.upsert_postings(cur["jobs"], std, as_of, order=("modified_at", "path", "position")).persist()
+        skills = loads.merge_skills(cur["skills"], std.select(F.explode("skills").alias("name")), as_of).persist()
         links = loads.merge_job_skills(cur["job_skills"], loads.skill_pairs(std), jobs, skills)
+        batch_urls = std.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
+        changed_jobs = jobs.join(batch_urls, "url", "left_semi").withColumn("_batch", F.lit(batch_id))
+        new_skills = skills.join(cur["skills"].select("id"), "id", "left_anti")
+        new_links = links.join(cur["job_skills"], ["job_id", "skill_id"], "left_anti")
         target = f"{out_root}/batch={batch_id}"
-        # The three tables of one version are written together; the version
-        # counts as committed only once its _SUCCESS marker exists.
-        jobs.write.mode("overwrite").parquet(f"{target}/jobs")
-        skills.write.mode("overwrite").parquet(f"{target}/skills")
-        links.write.mode("overwrite").parquet(f"{target}/job_skills")
+        # The three deltas of one batch count as committed only once its
+        # _SUCCESS marker exists; a replay overwrites them.
+        changed_jobs.write.mode("overwrite").parquet(f"{target}/jobs")
+        new_skills.write.mode("overwrite").parquet(f"{target}/skills")
+        new_links.write.mode("overwrite").parquet(f"{target}/job_skills")
         _mark_done(spark, target)
-        std.unpersist()
+        for df in (std, jobs, skills, cur["jobs"]):
+            df.unpersist()
 
     return handle
 
