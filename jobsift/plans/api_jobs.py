@@ -296,3 +296,33 @@ DAILY_OFFER_VOLUME_SQL = OFFER_ROWS_CTE + """
 SELECT fa.day, fa.n_files, fa.n_bad_files, COALESCE(oa.n_offers, 0) AS n_offers, COALESCE(oa.n_ids, 0) AS n_ids
 FROM fa LEFT JOIN oa USING (day)
 """
+
+API_CONTRACT_CLASS_SQL = OFFER_ROWS_CTE + """
+SELECT store, file_name, position, typeContrat,
+       CASE WHEN typeContrat IS NULL THEN 'UNKNOWN'
+            WHEN contains(lower(typeContrat), 'cdi') THEN 'CDI'
+            WHEN contains(lower(typeContrat), 'cdd') THEN 'CDD'
+            WHEN contains(lower(typeContrat), 'intérim') OR contains(lower(typeContrat), 'interim') THEN 'INTERIM'
+            WHEN contains(lower(typeContrat), 'apprentissage') THEN 'APPRENTICESHIP'
+            WHEN contains(lower(typeContrat), 'stage') THEN 'INTERNSHIP'
+            WHEN contains(lower(typeContrat), 'freelance') OR contains(lower(typeContrat), 'indépendant') THEN 'FREELANCE'
+            WHEN contains(lower(typeContrat), 'temps partiel') THEN 'PART_TIME'
+            WHEN contains(lower(typeContrat), 'temps plein') THEN 'FULL_TIME'
+            ELSE 'OTHER' END AS contract_type_std
+FROM offer_rows
+"""
+
+SENIORITY_CLASS_SQL = OFFER_ROWS_CTE + """
+SELECT store, file_name, position,
+       CASE WHEN description IS NULL THEN 'NOT_SPECIFIED'
+            WHEN list_bool_or(list_transform(['débutant', 'junior', '0-2 ans', '0 à 2 ans'],
+                                             lambda t: contains(lower(description), t))) THEN 'ENTRY'
+            WHEN list_bool_or(list_transform(['confirmé', '2-5 ans', '2 à 5 ans', '3 ans'],
+                                             lambda t: contains(lower(description), t))) THEN 'MID'
+            WHEN list_bool_or(list_transform(['senior', '5-10 ans', '5 à 10 ans', 'expérimenté'],
+                                             lambda t: contains(lower(description), t))) THEN 'SENIOR'
+            WHEN list_bool_or(list_transform(['expert', '+ de 10 ans', 'plus de 10 ans'],
+                                             lambda t: contains(lower(description), t))) THEN 'EXPERT'
+            ELSE 'NOT_SPECIFIED' END AS experience_level
+FROM offer_rows
+"""

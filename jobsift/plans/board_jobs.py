@@ -227,3 +227,58 @@ SCRAPE_BATCH_POSTINGS_SQL = SCRAPE_BATCH_POSTINGS_CTE + "SELECT * FROM batch_pos
 SEARCH_MERGE_SQL = SCRAPE_BATCH_POSTINGS_CTE + """
 SELECT path, position, query, url, title, company, job_location, contract_type FROM batch_postings
 """
+
+POSTING_CONTRACT_CLASS_SQL = POSTING_RECORDS_CTE + """
+SELECT path, position,
+       CASE WHEN COALESCE(contract_type, '') = '' THEN 'NON SPECIFIE'
+            WHEN contains(upper(contract_type), 'CDI') THEN 'CDI'
+            WHEN contains(upper(contract_type), 'CDD') THEN 'CDD'
+            WHEN contains(upper(contract_type), 'STAGE') THEN 'STAGE'
+            WHEN contains(upper(contract_type), 'ALTERNANCE') OR contains(upper(contract_type), 'APPRENTISSAGE')
+                 THEN 'ALTERNANCE'
+            WHEN contains(upper(contract_type), 'FREELANCE') OR contains(upper(contract_type), 'INDEPENDANT')
+                 THEN 'FREELANCE'
+            WHEN contains(upper(contract_type), 'INTERIM') THEN 'INTERIM'
+            ELSE 'AUTRE' END AS contract_type
+FROM posting_records
+"""
+
+PAGE_CONTRACT_LABEL_SQL = SCRAPE_BATCH_POSTINGS_CTE + """
+, labelled AS (
+  SELECT path, position, lower(contract_type) AS t,
+         CASE WHEN COALESCE(contract_type, '') = '' THEN 'Type de contrat non spécifié' END AS empty_label
+  FROM batch_postings),
+  mapped AS (
+  SELECT path, position,
+         COALESCE(empty_label,
+           CASE WHEN list_bool_or(list_transform(['cdi', 'permanent', 'indéterminé', 'indetermine', 'indefinite'],
+                                                 lambda w: contains(t, w))) THEN 'CDI'
+                WHEN list_bool_or(list_transform(['cdd', 'fixed', 'déterminé', 'determine', 'temporary'],
+                                                 lambda w: contains(t, w))) THEN 'CDD'
+                WHEN list_bool_or(list_transform(['stage', 'intern'], lambda w: contains(t, w))) THEN 'Stage'
+                WHEN list_bool_or(list_transform(['freelance', 'indépendant', 'independant', 'contractor'],
+                                                 lambda w: contains(t, w))) THEN 'Freelance'
+                WHEN list_bool_or(list_transform(['alternance', 'apprentissage', 'apprenticeship', 'alternating'],
+                                                 lambda w: contains(t, w))) THEN 'Alternance'
+                WHEN list_bool_or(list_transform(['temps partiel', 'part time', 'part-time'],
+                                                 lambda w: contains(t, w))) THEN 'Temps partiel'
+                WHEN list_bool_or(list_transform(['vdi', 'vendeur'], lambda w: contains(t, w))) THEN 'VDI'
+                ELSE upper(substr(t, 1, 1)) || substr(t, 2) END) AS label
+  FROM labelled)
+SELECT path, position, CASE WHEN contains(lower(label), 'stage') THEN 'Stage' ELSE label END AS contract_type
+FROM mapped
+"""
+
+EXPERIENCE_BAND_SQL = SCRAPE_BATCH_POSTINGS_CTE + """
+SELECT path, position,
+       CASE WHEN list_bool_or(list_transform(['junior', 'débutant', '< 1 an'], lambda w: contains(lower(experience), w)))
+                 THEN 'Junior (< 1 an)'
+            WHEN list_bool_or(list_transform(['1 an', '1-2'], lambda w: contains(lower(experience), w))) THEN '1-2 ans'
+            WHEN list_bool_or(list_transform(['2 ans', '2-3'], lambda w: contains(lower(experience), w))) THEN '2-3 ans'
+            WHEN list_bool_or(list_transform(['3 ans', '3-5'], lambda w: contains(lower(experience), w))) THEN '3-5 ans'
+            WHEN list_bool_or(list_transform(['5 ans', '5-10'], lambda w: contains(lower(experience), w))) THEN '5-10 ans'
+            WHEN list_bool_or(list_transform(['10 ans', '> 10', 'senior'], lambda w: contains(lower(experience), w)))
+                 THEN 'Senior (> 10 ans)'
+            ELSE experience END AS experience
+FROM batch_postings
+"""
