@@ -132,6 +132,22 @@ def current_tables(spark: SparkSession, base: dict[str, DataFrame], out_root: st
     return {"jobs": newest, "skills": skills, "job_skills": links}
 
 
+def compact_postings(spark: SparkSession, base: dict[str, DataFrame], out_root: str,
+                     target_dir: str) -> dict[str, DataFrame]:
+    """Fold the base and every committed delta into one new snapshot under ``target_dir``.
+
+    The result is the base for a fresh stream (new checkpoint and output
+    folder); the old folders are left untouched, so a failure midway loses
+    nothing.
+    """
+    current = current_tables(spark, base, out_root)
+    out = {}
+    for name, df in current.items():
+        df.write.mode("errorifexists").parquet(f"{target_dir}/{name}")
+        out[name] = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{target_dir}/{name}")
+    return out
+
+
 def posting_upsert_handler(base: dict[str, DataFrame], out_root: str, as_of=None):
     """foreachBatch body: standardise the batch's record files and upsert jobs, skills and links together.
 
