@@ -326,3 +326,15 @@ SELECT store, file_name, position,
             ELSE 'NOT_SPECIFIED' END AS experience_level
 FROM offer_rows
 """
+
+OFFER_DATES_SQL = OFFER_ROWS_CTE + """
+SELECT store, file_name, position,
+       CASE WHEN regexp_full_match(dateCreation, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z?')
+             AND try_strptime(substr(dateCreation, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+            THEN substr(dateCreation, 1, 10) END AS date_creation_iso,
+       CASE WHEN regexp_full_match(dateActualisation, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?Z?')
+             AND try_strptime(substr(dateActualisation, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+            THEN substr(dateActualisation, 1, 10) END AS date_actualisation_iso,
+       TIMESTAMP '2025-07-01 00:00:00' AS etl_timestamp
+FROM offer_rows
+"""

@@ -94,3 +94,16 @@ SELECT url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id, max(fetched_a
        arg_max(html, (fetched_at, fetch_id)) AS html, count(*) AS n_fetches
 FROM web_pages GROUP BY url
 """
+
+JOB_LINK_HARVEST_SQL = """
+WITH tags AS (SELECT fetch_id, regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)', 1) AS origin,
+                     unnest(regexp_extract_all(html, '(?is)<a\\b[^>]*>')) AS tag
+              FROM web_pages),
+     hrefs AS (SELECT fetch_id, origin,
+                      replace(regexp_replace(regexp_extract(tag, '(?is)\\bhref\\s*=\\s*("[^"]*"|''[^'']*''|[^\\s"''>]+)', 1),
+                                             '^["'']|["'']$', '', 'g'), '&amp;', '&') AS href
+               FROM tags WHERE regexp_matches(tag, '(?is)\\bhref\\s*=\\s*("[^"]*"|''[^'']*''|[^\\s"''>]+)'))
+SELECT DISTINCT fetch_id,
+       split_part(CASE WHEN starts_with(href, '/') THEN origin || href ELSE href END, '?', 1) AS url
+FROM hrefs WHERE contains(href, '/companies/') AND contains(href, '/jobs/')
+"""

@@ -41,6 +41,8 @@ CASES = {
     "posting_contract_class": (board_jobs.posting_contract_class, board_jobs.POSTING_CONTRACT_CLASS_SQL),
     "page_contract_label": (board_jobs.page_contract_label, board_jobs.PAGE_CONTRACT_LABEL_SQL),
     "experience_band": (board_jobs.experience_band, board_jobs.EXPERIENCE_BAND_SQL),
+    "offer_dates": (api_jobs.offer_dates, api_jobs.OFFER_DATES_SQL),
+    "job_link_harvest": (page_jobs.job_link_harvest, page_jobs.JOB_LINK_HARVEST_SQL),
     "company_contract_mix": (warehouse_jobs.company_contract_mix, warehouse_jobs.COMPANY_CONTRACT_MIX_SQL),
 }
 
