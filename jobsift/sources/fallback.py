@@ -24,3 +24,27 @@ def first_non_empty(loaders: Sequence[tuple[str, Callable[[], DataFrame]]]) -> t
         except Exception as exc:  # an unreachable source is skipped, the next one is tried
             log.warning("source %s unavailable: %s", name, exc)
     return None, None
+
+
+def newest_run(spark, root: str) -> str | None:
+    """The most recently modified run folder directly under ``root`` (None when there is none).
+
+    Jobs write each run to a fresh folder; readers of "the latest output" take
+    the newest one, by modification time and then name.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    runs = [(st.getModificationTime(), st.getPath().getName(), st.getPath().toString())
+            for st in fs.listStatus(path) if st.isDirectory()]
+    return max(runs)[2] if runs else None
+
+
+def read_newest_run(spark, root: str, schema, fmt: str = "parquet"):
+    """Rows of the newest run folder under ``root``, or an empty frame when there is no run."""
+    run = newest_run(spark, root)
+    if run is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(run)
