@@ -112,24 +112,27 @@ def current_tables(spark: SparkSession, base: dict[str, DataFrame], out_root: st
     """The posting tables as of the committed batches before ``before``.
 
     Batches store deltas only: the posting rows they changed or added, and
-    the skills and links they added. Postings are the base rows plus every
-    delta row, keeping the newest version of each id (a partial-aggregating
-    ``max_by`` on the batch number); skills and links are append-only unions.
+    the skills and links they added. Postings are the base rows whose id no
+    delta touched plus the newest delta version of each touched id; skills
+    and links are append-only unions.
     """
     paths = committed_batches(spark, out_root, before)
-    jobs = base["jobs"].withColumn("_batch", F.lit(-1))
-    skills, links = base["skills"], base["job_skills"]
-    if paths:
-        def deltas(name):
-            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*[f"{p}/{name}" for p in paths])
-        versioned = T.StructType(schemas.JOBS.fields + [T.StructField("_batch", T.IntegerType())])
-        numbered = spark.read.schema(versioned).parquet(*[f"{p}/jobs" for p in paths])
-        jobs = jobs.unionByName(numbered)
-        skills = skills.unionByName(deltas("skills"))
-        links = links.unionByName(deltas("job_skills"))
+    if not paths:
+        return dict(base)
+    versioned = T.StructType(schemas.JOBS.fields + [T.StructField("_batch", T.IntegerType())])
+    deltas = spark.read.schema(versioned).parquet(*[f"{p}/jobs" for p in paths])
     cols = [f.name for f in schemas.JOBS.fields]
-    newest = jobs.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("j")).select("j.*")
-    return {"jobs": newest, "skills": skills, "job_skills": links}
+    # Only the deltas are aggregated (delta-sized); the base table is never
+    # shuffled: it drops the ids the deltas replaced with an anti-join whose
+    # small side Spark can broadcast.
+    newest = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("j")).select("j.*")
+    jobs = base["jobs"].select(*cols).join(newest.select("id"), "id", "left_anti").unionByName(newest)
+
+    def added(name):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*[f"{p}/{name}" for p in paths])
+
+    return {"jobs": jobs, "skills": base["skills"].unionByName(added("skills")),
+            "job_skills": base["job_skills"].unionByName(added("job_skills"))}
 
 
 def compact_postings(spark: SparkSession, base: dict[str, DataFrame], out_root: str,
