@@ -78,7 +78,17 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
         out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
         return out[name]
 
-    new_jobs = settle("jobs", loads.upsert_postings(jobs, std, as_of), write_jobs)
+    upserted = loads.upsert_postings(jobs, std, as_of)
+    if write_jobs:
+        # Only the postings of this batch (updated or new) are written; the
+        # table is the previous rows without those ids plus the written delta,
+        # so a load writes batch-sized data whatever the table size.
+        batch_urls = std.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
+        delta = settle("jobs_delta", upserted.join(batch_urls, "url", "left_semi"), True)
+        new_jobs = jobs.join(delta.select("id"), "id", "left_anti").unionByName(delta.select(*jobs.columns))
+        out["jobs"] = new_jobs
+    else:
+        new_jobs = settle("jobs", upserted, False)
     new_skills = settle("skills", loads.merge_skills(skills, std.select(F.explode("skills").alias("name")), as_of),
                         write_skills)
     settle("job_skills", loads.merge_job_skills(bridge, loads.skill_pairs(std), new_jobs, new_skills), write_links)
