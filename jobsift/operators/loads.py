@@ -104,21 +104,14 @@ def merge_skills(skills: DataFrame, names: DataFrame, as_of=None) -> DataFrame:
     New names are numbered in ascending name order; category is null and
     ``created_at = as_of``. Existing rows are unchanged.
     """
-    run_time = as_of_value(as_of)
-    batch = names.select("name").where(F.col("name").isNotNull()).distinct()
-    fresh = batch.join(skills.select("name"), "name", "left_anti")
-    base = skills.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = number_rows(fresh, ["name"], name="id", start=int(base) + 1)
-    new_rows = numbered.select("id", "name", F.lit(None).cast("string").alias("category"),
-                               F.lit(run_time).cast("timestamp_ntz").alias("created_at"))
-    return skills.select("id", "name", "category", "created_at").unionByName(new_rows)
+    return skills.select("id", "name", "category", "created_at").unionByName(new_skill_rows(skills, names, as_of))
 
 
-def merge_job_skills(bridge: DataFrame, pairs: DataFrame, jobs: DataFrame, skills: DataFrame) -> DataFrame:
-    """Add (job_id, skill_id) links for (url, skill) pairs; links are never deleted.
+def new_job_skill_links(bridge: DataFrame, pairs: DataFrame, jobs: DataFrame, skills: DataFrame) -> DataFrame:
+    """(job_id, skill_id) links of (url, skill) pairs that the bridge does not hold yet.
 
     URLs resolve through ``jobs`` and names through ``skills``, exactly; pairs
-    that do not resolve are left out.
+    that do not resolve are left out, and repeated pairs appear once.
     """
     wanted = pairs.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url", "skill").distinct()
     job_ids = jobs.select(F.col("url"), F.col("id").alias("job_id")).join(
@@ -127,8 +120,23 @@ def merge_job_skills(bridge: DataFrame, pairs: DataFrame, jobs: DataFrame, skill
                 .join(F.broadcast(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id"))),
                       "skill")
                 .select("job_id", "skill_id").distinct())
-    fresh = anti_join_small(resolved, bridge, ["job_id", "skill_id"])
-    return bridge.select("job_id", "skill_id").unionByName(fresh)
+    return anti_join_small(resolved, bridge, ["job_id", "skill_id"])
+
+
+def merge_job_skills(bridge: DataFrame, pairs: DataFrame, jobs: DataFrame, skills: DataFrame) -> DataFrame:
+    """Add (job_id, skill_id) links for (url, skill) pairs; links are never deleted."""
+    return bridge.select("job_id", "skill_id").unionByName(new_job_skill_links(bridge, pairs, jobs, skills))
+
+
+def new_skill_rows(skills: DataFrame, names: DataFrame, as_of=None) -> DataFrame:
+    """Skill rows for unseen names, numbered after the current maximum id in name order."""
+    run_time = as_of_value(as_of)
+    batch = names.select("name").where(F.col("name").isNotNull()).distinct()
+    fresh = batch.join(skills.select("name"), "name", "left_anti")
+    base = skills.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    numbered = number_rows(fresh, ["name"], name="id", start=int(base) + 1)
+    return numbered.select("id", "name", F.lit(None).cast("string").alias("category"),
+                           F.lit(run_time).cast("timestamp_ntz").alias("created_at"))
 
 
 def skill_pairs(postings: DataFrame) -> DataFrame:

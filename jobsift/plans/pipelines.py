@@ -89,9 +89,21 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
         out["jobs"] = new_jobs
     else:
         new_jobs = settle("jobs", upserted, False)
-    new_skills = settle("skills", loads.merge_skills(skills, std.select(F.explode("skills").alias("name")), as_of),
-                        write_skills)
-    settle("job_skills", loads.merge_job_skills(bridge, loads.skill_pairs(std), new_jobs, new_skills), write_links)
+    # Skills and links are append-only: only the new rows are written, and
+    # each table is the previous rows plus the written additions.
+    names = std.select(F.explode("skills").alias("name"))
+    if write_skills:
+        added = settle("skills_added", loads.new_skill_rows(skills, names, as_of), True)
+        new_skills = skills.select(*added.columns).unionByName(added)
+        out["skills"] = new_skills
+    else:
+        new_skills = settle("skills", loads.merge_skills(skills, names, as_of), False)
+    if write_links:
+        links_added = settle("job_skills_added",
+                             loads.new_job_skill_links(bridge, loads.skill_pairs(std), new_jobs, new_skills), True)
+        out["job_skills"] = bridge.select("job_id", "skill_id").unionByName(links_added)
+    else:
+        settle("job_skills", loads.merge_job_skills(bridge, loads.skill_pairs(std), new_jobs, new_skills), False)
     return out
 
 

@@ -165,12 +165,12 @@ def posting_upsert_handler(base: dict[str, DataFrame], out_root: str, as_of=None
         cur = current_tables(spark, base, out_root, before=batch_id)
         cur["jobs"] = cur["jobs"].persist()
         jobs = loads.upsert_postings(cur["jobs"], std, as_of, order=("modified_at", "path", "position")).persist()
-        skills = loads.merge_skills(cur["skills"], std.select(F.explode("skills").alias("name")), as_of).persist()
-        links = loads.merge_job_skills(cur["job_skills"], loads.skill_pairs(std), jobs, skills)
+        new_skills = loads.new_skill_rows(cur["skills"], std.select(F.explode("skills").alias("name")), as_of)
+        new_skills = new_skills.persist()
+        skills = cur["skills"].unionByName(new_skills)
+        new_links = loads.new_job_skill_links(cur["job_skills"], loads.skill_pairs(std), jobs, skills)
         batch_urls = std.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
         changed_jobs = jobs.join(batch_urls, "url", "left_semi").withColumn("_batch", F.lit(batch_id))
-        new_skills = skills.join(cur["skills"].select("id"), "id", "left_anti")
-        new_links = links.join(cur["job_skills"], ["job_id", "skill_id"], "left_anti")
         target = f"{out_root}/batch={batch_id}"
         # The three deltas of one batch count as committed only once its
         # _SUCCESS marker exists; a replay overwrites them.
@@ -178,7 +178,7 @@ def posting_upsert_handler(base: dict[str, DataFrame], out_root: str, as_of=None
         new_skills.write.mode("overwrite").parquet(f"{target}/skills")
         new_links.write.mode("overwrite").parquet(f"{target}/job_skills")
         _mark_done(spark, target)
-        for df in (std, jobs, skills, cur["jobs"]):
+        for df in (std, jobs, new_skills, cur["jobs"]):
             df.unpersist()
 
     return handle
