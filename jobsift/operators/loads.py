@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from jobsift import schemas
-from jobsift.config import as_of_value
+from jobsift.config import as_of_value, time_literal
 from jobsift.operators.sequence import number_rows
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ def upsert_postings(jobs: DataFrame, batch: DataFrame, as_of=None,
     new_rows = latest.join(touched.select("url"), "url", "left_anti")
     base = jobs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     numbered = number_rows(new_rows, ["url"], name="id", start=int(base) + 1)
-    created = numbered.withColumn("created_at", F.lit(run_time).cast("timestamp_ntz"))
+    created = numbered.withColumn("created_at", time_literal(run_time))
     cols = [f.name for f in schemas.JOBS.fields]
     return untouched.select(*cols).unionByName(updated.select(*cols)).unionByName(created.select(*cols))
 
@@ -117,7 +117,7 @@ def new_job_skill_links(bridge: DataFrame, pairs: DataFrame, jobs: DataFrame, sk
     job_ids = jobs.select(F.col("url"), F.col("id").alias("job_id")).join(
         wanted.select("url").distinct(), "url", "left_semi")
     resolved = (wanted.join(job_ids, "url")
-                .join(F.broadcast(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id"))),
+                .join(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id")),
                       "skill")
                 .select("job_id", "skill_id").distinct())
     return anti_join_small(resolved, bridge, ["job_id", "skill_id"])
@@ -136,7 +136,7 @@ def new_skill_rows(skills: DataFrame, names: DataFrame, as_of=None) -> DataFrame
     base = skills.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     numbered = number_rows(fresh, ["name"], name="id", start=int(base) + 1)
     return numbered.select("id", "name", F.lit(None).cast("string").alias("category"),
-                           F.lit(run_time).cast("timestamp_ntz").alias("created_at"))
+                           time_literal(run_time).alias("created_at"))
 
 
 def skill_pairs(postings: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def skill_pairs(postings: DataFrame) -> DataFrame:
 
 def offer_skills_long(enriched_offers: DataFrame, postings: DataFrame, as_of=None) -> DataFrame:
     """One row per (posting, source, skill) across the API offers and the board postings."""
-    run_time = F.lit(as_of_value(as_of)).cast("timestamp_ntz")
+    run_time = time_literal(as_of_value(as_of))
     api = enriched_offers.select(F.col("id").alias("job_id"), F.lit("FRANCE_TRAVAIL").alias("source"),
                                  F.explode("extracted_keywords").alias("skill"))
     board = postings.where(F.col("url").isNotNull() & (F.col("url") != "")).select(
@@ -175,7 +175,8 @@ def write_csv_export(df: DataFrame, out_dir: str) -> DataFrame:
     flat = df.select(*[F.to_json(F.col(f.name)).alias(f.name)
                        if f.dataType.typeName() in ("array", "struct", "map") else F.col(f.name)
                        for f in df.schema.fields])
-    (flat.write.mode("errorifexists").option("header", "true").option("escape", '"')
+    (flat.write.mode("errorifexists").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("escape", '"')
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").option("encoding", "UTF-8").csv(out_dir))
     back = (df.sparkSession.read.option("header", "true").option("escape", '"').option("multiLine", "true")
             .schema(", ".join(f"`{c}` string" for c in flat.columns)).csv(out_dir))

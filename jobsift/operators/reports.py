@@ -21,10 +21,10 @@ def postings_with_skills(jobs: DataFrame, bridge: DataFrame, skills: DataFrame)
     """Each posting with the sorted names of its linked skills ([] when none).
 
     Links whose skill id has no skill row contribute nothing. The skill
-    dimension is small and broadcast; links are aggregated per job before the
+    dimension is broadcast if its measured size is small; links are aggregated per job before the
     join back to the postings.
     """
-    named = bridge.join(F.broadcast(skills.select(F.col("id").alias("skill_id"), "name")), "skill_id")
+    named = bridge.join(skills.select(F.col("id").alias("skill_id"), "name"), "skill_id")
     per_job = named.groupBy("job_id").agg(F.array_sort(F.collect_list("name")).alias("skills"))
     joined = jobs.join(per_job, jobs["id"] == per_job["job_id"], "left").drop("job_id")
     return joined.withColumn("skills", F.coalesce(F.col("skills"), F.array().cast("array<string>")))

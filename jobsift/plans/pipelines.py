@@ -108,8 +108,8 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
 
 
 def posting_load(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The postings table after loading every record file (S3 store first, else local)."""
-    records = board.first_available_records(inputs.scrape_files(spark, tables_dir))
+    """The postings table after loading the records of every file in both stores."""
+    records = board.posting_records(inputs.scrape_files(spark, tables_dir))
     out = load_postings(records, inputs.wh_jobs(spark, tables_dir), inputs.wh_skills(spark, tables_dir),
                         inputs.wh_job_skills(spark, tables_dir), new_run_dir(spark, "posting-load"), as_of)
     return out["jobs"]
@@ -124,7 +124,7 @@ def _api_counts(files: DataFrame, need_offers_array: bool = True) -> DataFrame:
     pages = api.parse_pages(files).where(F.col("parsed"))
     if need_offers_array:
         pages = pages.where(F.col("page.resultats").isNotNull())
-    return pages.agg(F.coalesce(F.sum(F.size("page.resultats")), F.lit(0)).cast("bigint").alias("n_records"),
+    return pages.agg(F.coalesce(F.sum(F.size(F.array_compact("page.resultats"))), F.lit(0)).cast("bigint").alias("n_records"),
                      F.count(F.lit(1)).alias("n_files")).select(F.lit("france_travail").alias("source"), "*")
 
 
@@ -168,12 +168,10 @@ def run_all_sources(spark: SparkSession, tables_dir: str, sources: str = "all",
                 scrape = inputs.scrape_files(spark, tables_dir)
                 day = F.to_date("modified_at")
                 in_range = scrape.where(day.between(F.lit(start_d), F.lit(end_d)))
-                store = board.first_available_store(in_range)
-                chosen = in_range.where(F.col("store") == store) if store else in_range.limit(0)
-                load_postings(board.posting_records(chosen), inputs.wh_jobs(spark, tables_dir),
+                load_postings(board.posting_records(in_range), inputs.wh_jobs(spark, tables_dir),
                               inputs.wh_skills(spark, tables_dir), inputs.wh_job_skills(spark, tables_dir),
                               f"{run}/postings", run_time)
-                counted = _board_counts(chosen)
+                counted = _board_counts(in_range)
             else:
                 raise ValueError(f"unknown source {source}")
             r = counted.first()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas
-from jobsift.config import as_of_value, new_run_dir, table_path
+from jobsift.config import as_of_value, new_run_dir, table_path, time_literal
 from jobsift.functions import rules, salary, vocab
 from jobsift.operators import postings, search
 from jobsift.plans import inputs
@@ -75,7 +75,7 @@ def to_scraped_wide(std: DataFrame, as_of=None) -> DataFrame:
         F.lit(None).cast("string").alias("remote_policy"), rules.seniority_class(desc).alias("experience_level"),
         F.lit(None).cast("timestamp_ntz").alias("published_at"), F.col("scraped_at").alias("scrape_date"),
         *[c.alias(n) for n, c in flags.items()],
-        F.lit(run_time).cast("timestamp_ntz").alias("etl_timestamp"), "source")
+        time_literal(run_time).alias("etl_timestamp"), "source")
 
 
 def scraped_wide_load(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -58,10 +58,10 @@ def offer_rows(files: DataFrame, carry: tuple[str, ...] = (), observation=None)
     if observation is not None:
         pages = pages.observe(observation, F.count(F.lit(1)).alias("pages"),
                               F.count(F.when(~F.col("parsed"), 1)).alias("unreadable"))
-    pages = pages.where("parsed")
+    # Outer, and filtered on the element alone: a filter on the page would have every body parsed twice.
     exploded = pages.select(
         "store", "file_name", *carry, F.col("page.`Content-Range`").alias("content_range"),
-        F.posexplode("page.resultats").alias("position", "o"),
+        F.posexplode_outer(F.when(F.col("parsed"), F.col("page.resultats"))).alias("position", "o"),
     )
     exploded = exploded.where(F.col("o").isNotNull())
     return exploded.select(

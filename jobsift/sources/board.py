@@ -39,8 +39,8 @@ def record_files(files: DataFrame) -> DataFrame:
 
 def posting_records(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per flat posting record of the processed zone, positioned within its file."""
-    parsed = record_files(files).where(F.col("records").isNotNull())
-    exploded = parsed.select("path", "store", *carry, F.posexplode("records").alias("position", "r"))
+    # Outer, and filtered on the element alone: a filter on the array would have every body parsed twice.
+    exploded = record_files(files).select("path", "store", *carry, F.posexplode_outer("records").alias("position", "r"))
     return exploded.where(F.col("r").isNotNull()).select(
         "path", "store", *carry, F.col("position").cast("int").alias("position"),
         *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
@@ -59,8 +59,8 @@ def scrape_batch_postings(files: DataFrame) -> DataFrame:
 
     A batch is never read as one blank posting; sentinel phrases stay as text.
     """
-    parsed = batch_files(files).where(F.col("parsed") & F.col("batch.jobs").isNotNull())
-    exploded = parsed.select("path", "batch.metadata", F.posexplode("batch.jobs").alias("position", "j"))
+    jobs = F.when(F.col("parsed"), F.col("batch.jobs"))
+    exploded = batch_files(files).select("path", "batch.metadata", F.posexplode_outer(jobs).alias("position", "j"))
     exploded = exploded.where(F.col("j").isNotNull())
     return exploded.select(
         "path", F.col("position").cast("int").alias("position"),
