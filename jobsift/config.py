@@ -7,7 +7,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Run time used when a caller gives none. Every clock read in the library goes
 # through an explicit ``as_of`` so that reruns give the same rows.
@@ -25,6 +26,11 @@ def as_of_value(as_of=None) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(as_of))
 
 
+def time_literal(value: _dt.datetime) -> Column:
+    """A timestamp without zone; ``F.lit`` of a datetime would shift it when the driver is not on UTC."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def build_session(master: str = "local[*]", app: str = "jobsift", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Session with the settings the jobs are tuned for (UTC, AQE, no UI)."""

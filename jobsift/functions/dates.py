@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobsift.config import time_literal
+
 DATE_SENTINEL = "Date non disponible"
 
 
@@ -68,7 +70,7 @@ def parse_scrape_time(text: Column, as_of: _dt.datetime) -> Column:
                                              F.substring(g[6], 1, 6)))),
     ]
     parsed = F.coalesce(*[_when_form(t, p, b) for p, b in forms])
-    return F.coalesce(parsed, F.lit(as_of).cast("timestamp_ntz"))
+    return F.coalesce(parsed, time_literal(as_of))
 
 
 # ISO-8601 date-time with optional fraction and optional Z.
@@ -103,8 +105,8 @@ def resolve_publication_date(text: Column, as_of: _dt.datetime | Column) -> Colu
     n = F.regexp_extract(low, _RELATIVE, 1).try_cast("int")
     unit = F.regexp_extract(low, _RELATIVE, 2)
     per_unit = F.create_map(*[x for k, v in _UNIT_DAYS.items() for x in (F.lit(k), F.lit(v))])[unit]
-    days = n * per_unit
-    base = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    days = F.when(n < 3000, n * per_unit)  # more is no date
+    base = as_of if isinstance(as_of, Column) else time_literal(as_of)
     when_ts = base.cast("timestamp_ntz") - F.make_dt_interval(days)
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(~low.contains("il y a"), text)

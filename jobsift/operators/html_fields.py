@@ -111,16 +111,16 @@ def parse(html: str) -> Node:
 
 
 def _raw_text(node: Node, out: list) -> None:
-    for c in node.children:
+    pending = node.children[::-1]
+    while pending:  # no recursion: pages can nest unclosed tags thousands deep
+        c = pending.pop()
         if isinstance(c, str):
             out.append(c)
         elif c.tag not in SKIP:
-            block = c.tag in BLOCK
-            if block:
-                out.append("\n")
-            _raw_text(c, out)
-            if block:
+            if c.tag in BLOCK:
                 out.append("\n")
+                pending.append("\n")
+            pending += c.children[::-1]
 
 
 # Spaces within a line: tabs, form feeds, and the Unicode space separators

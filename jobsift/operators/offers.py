@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.config import as_of_value
+from jobsift.config import as_of_value, time_literal
 from jobsift.functions import dates, rules, salary, text, vocab
 
 log = logging.getLogger(__name__)
@@ -120,7 +120,7 @@ def enrich_offers(offers: DataFrame, as_of=None, keywords: Sequence[str] = vocab
     )
     flags = vocab.technology_flags(F.col("extracted_keywords"))
     return enriched.select("*", *[c.alias(n) for n, c in flags.items()],
-                           F.lit(run_time).cast("timestamp_ntz").alias("etl_timestamp"))
+                           time_literal(run_time).alias("etl_timestamp"))
 
 
 ENRICHED_COLUMNS = [
@@ -172,7 +172,7 @@ def offer_dates(offers: DataFrame, as_of=None) -> DataFrame:
         "store", "file_name", "position",
         dates.offer_iso_day(F.col("dateCreation")).alias("date_creation_iso"),
         dates.offer_iso_day(F.col("dateActualisation")).alias("date_actualisation_iso"),
-        F.lit(run_time).cast("timestamp_ntz").alias("etl_timestamp"),
+        time_literal(run_time).alias("etl_timestamp"),
     )
 
 

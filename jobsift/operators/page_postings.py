@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.config import as_of_value
+from jobsift.config import as_of_value, time_literal
 from jobsift.functions import dates, rules, salary
 from jobsift.functions.text import py_strip, py_title
 from jobsift.operators.html_fields import SENTINELS, extract_raw_fields
@@ -213,7 +213,7 @@ def pages_to_postings(raw: DataFrame, as_of=None) -> DataFrame:
         F.coalesce(F.col("category"), F.lit(SENTINELS["category"])).alias("category"),
         # Relative dates count back from when the page was fetched (the run time if unknown).
         publication_date(F.col("time_datetime"), F.col("date_text"),
-                         F.coalesce(F.col("fetched_at"), F.lit(run_time).cast("timestamp_ntz")))
+                         F.coalesce(F.col("fetched_at"), time_literal(run_time)))
         .alias("publication_date"),
         choose_description(F.col("description_candidates"), F.col("description_first"),
                            F.col("main_sections")).alias("description"),

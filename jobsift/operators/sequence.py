@@ -1,14 +1,12 @@
 """Gap-free row numbering that scales.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here each row gets a bucket computed from its own ordering key (the key's
-position among a few sampled bounds), rows are numbered inside their bucket,
-and each bucket adds the row count of the buckets before it (a table with one
-row per bucket).
+Here rows are range-partitioned and sorted by their key, and saved. A row's
+number is its place in its partition plus the rows of all partitions before it
+(one count a partition), so the work does not grow with the partition count.
 
-The bucket is a pure function of the key, so a recomputed partition, say
-after an executor is lost, lands in the same bucket with the same numbers.
-Sampling only balances the buckets; it never affects the result.
+The sorted rows come from a reliable checkpoint, so a partition that is read
+again, say after an executor is lost, gives the same numbers.
 """
 
 from __future__ import annotations
@@ -18,56 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _key(order: Sequence[str]) -> Column:
-    cols = [F.col(c) for c in order]
-    return cols[0] if len(cols) == 1 else F.struct(*cols)
-
-
-def _bounds(df: DataFrame, order: Sequence[str], buckets: int, per_bucket: int = 20) -> list:
-    """Up to ``buckets - 1`` increasing key values splitting a bounded sample evenly."""
-    if buckets <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, per_bucket * buckets / total)
-    sample = df.select(*order).sample(False, fraction, seed=17) if fraction < 1.0 else df.select(*order)
-    keys = sorted(tuple(r) for r in sample.dropna().collect())
-    if not keys:
-        return []
-    step = len(keys) / buckets
-    picked = [keys[int(i * step)] for i in range(1, buckets)]
-    return sorted(set(picked))
+from jobsift.config import shared_dir
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "id", start: int | Column = 1,
                 partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = ``start`` + the 0-based rank of each row in ``order``.
+    """Add ``name`` = ``start`` + the 0-based rank of each row in ``order`` (nulls first).
 
     The ordering key must be unique per row for the numbers to be repeatable.
     """
-    order = list(order)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = _bounds(df, order, n)
-    key = _key(order)
-    if bounds:
-        if len(order) == 1:
-            lits = [F.lit(b[0]) for b in bounds]
-        else:
-            lits = [F.struct(*[F.lit(v).alias(c) for v, c in zip(b, order)]) for b in bounds]
-        # Number of bounds below the key, as a plain sum (no lambda).
-        bucket = sum((F.when(key > b, 1).otherwise(0) for b in lits[1:]),
-                     F.when(key > lits[0], 1).otherwise(0))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = (tagged.withColumn("_local", local)
-                .join(F.broadcast(offsets), "_bucket")
-                .withColumn(name, (start_col + F.col("_offset") + F.col("_local")).cast("bigint")))
-    return numbered.drop("_bucket", "_local", "_offset")
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    saved = ranged.sortWithinPartitions(*order).checkpoint()
+    placed = saved.withColumns({"_part": F.spark_partition_id(), "_local": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")  # one row a partition
+    first = start if isinstance(start, Column) else F.lit(start)
+    return (placed.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+            .withColumn(name, (first + F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_before"))
