@@ -22,6 +22,12 @@ con del el es los las lo no para por se su una y
 CHAIN = 2
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words, branching on the first letter so that most words fail at once."""
+    letters = sorted({w[0] for w in words})
+    return "|".join(f"{c}(?:" + "|".join(sorted({w[1:] for w in words if w[0] == c}, reverse=True)) + ")" for c in letters)
+
+
 def signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit hashes.
 
@@ -29,12 +35,12 @@ def signatures(text: Column) -> Column:
     one signature for all of its words, so only the like of it resembles it;
     null and empty texts share one.
     """
-    common = "(?: (?:" + "|".join(sorted(set(COMMON_WORDS))) + ")(?= |$))"
-    plain = F.concat(F.lit(" the "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")))
-    chain = rf"{common}(?=({common}*+ [^ ]+" + rf"(?:{common}*+ [^ ]+)?" * (CHAIN - 1) + "))"
-    spans = F.array_distinct(F.regexp_extract_all(plain, F.lit(chain), F.lit(1)))
-    found = F.transform(spans, lambda s: F.hash(F.regexp_replace(s, common, "")))
-    return F.when(F.size(spans) > 0, F.array_sort(F.array_distinct(found))).otherwise(F.array(F.hash(plain)))
+    plain = F.concat(F.lit(" # "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")))
+    marked = F.regexp_replace(plain, f" (?:{_any_of(COMMON_WORDS)})(?= |$)", " #")
+    chain = "#(?=((?: #)*+ [^ #]++" + "(?:(?: #)*+ [^ #]++)?" * (CHAIN - 1) + "))"
+    found = F.transform(F.regexp_extract_all(marked, F.lit(chain), F.lit(1)), lambda s: F.hash(F.replace(s, F.lit(" #"), F.lit(""))))
+    whole = F.array(F.hash(plain))
+    return F.transform(F.array(F.array_sort(F.array_distinct(found))), lambda x: F.when(F.size(x) > 0, x).otherwise(whole))[0]
 
 
 def fingerprint(found: Column) -> Column:
