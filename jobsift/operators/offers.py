@@ -59,6 +59,29 @@ def latest_offer_versions(offers: DataFrame) -> DataFrame:
     return agg.select("id", "v.*", "n_versions")
 
 
+#: Fields whose changes make a new version of an offer.
+TRACKED_FIELDS = ["intitule", "description", "typeContrat", "salaire_libelle", "lieu_travail_libelle"]
+
+
+def offer_history(offers: DataFrame) -> DataFrame:
+    """Dated versions of each offer, with the tracked fields that changed since the version before.
+
+    Of rows with the same id and update time, the last in reading order counts.
+    Unreadable update times are null and come first.
+    """
+    valid = offers.where(F.col("id").isNotNull() & (F.col("id") != ""))
+    states = valid.groupBy("id", dates.iso_time_order(F.col("dateActualisation")).alias("valid_from")).agg(
+        F.max_by(F.struct(*TRACKED_FIELDS), F.struct(*[c.alias(f"k{i}") for i, c in enumerate(page_order())])).alias("now"))
+    w = Window.partitionBy("id").orderBy("valid_from")
+    changes = F.array_compact(F.array(*[
+        F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in TRACKED_FIELDS]))
+    compared = states.withColumns({"before": F.lag("now").over(w), "nth": F.row_number().over(w)}).withColumn(
+        "changed_fields", F.when(F.col("nth") > 1, changes).otherwise(F.array().cast("array<string>")))
+    versions = compared.where("nth = 1 or size(changed_fields) > 0")
+    return versions.select("id", F.row_number().over(w).cast("int").alias("version"), "valid_from",
+                           F.lead("valid_from").over(w).alias("valid_to"), "now.*", "changed_fields")
+
+
 def flatten_offers(offers: DataFrame) -> DataFrame:
     """Id, title, company, place, contract, experience, creation date and original URL."""
     return offers.select(

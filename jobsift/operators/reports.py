@@ -205,3 +205,49 @@ def company_contract_mix(jobs: DataFrame, k: int = 10) -> DataFrame:
            .groupBy("company", "company_n", "contract_type").agg(F.count(F.lit(1)).alias("n")))
     return mix.where(F.col("contract_type").isNotNull()).select(
         "company", "contract_type", "n", (F.col("n") / F.col("company_n")).alias("share"))
+
+
+def skill_demand_trend(postings: DataFrame) -> DataFrame:
+    """Postings per scrape month and skill against the calendar month before.
+
+    A skill that drops out gets one row with ``n`` = 0. The earliest month has
+    nothing to be compared with, so its comparison columns are null.
+    """
+    counts = skill_demand_by_month(postings)
+    months = postings.agg(*[F.date_trunc("month", f("scraped_at")).cast("date") for f in (F.min, F.max)]).first()
+    first, last = (F.lit(m).cast("date") for m in months)
+    before = counts.select(F.add_months("month", 1).alias("month"), "skill", F.lit(0).alias("n"), F.col("n").alias("previous_n"))
+    both = counts.withColumn("previous_n", F.lit(0)).unionByName(before).where(F.col("month") <= last)
+    trend = both.groupBy("month", "skill").agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+    trend = trend.withColumn("previous_n", F.when(F.col("month") > first, F.col("previous_n")))
+    change = F.col("n") - F.col("previous_n")
+    return trend.select("month", "skill", "n", "previous_n", change.alias("change"),
+                        F.when(F.col("previous_n") > 0, 100 * change / F.col("previous_n")).alias("change_pct"))
+
+
+def skill_pairs(postings: DataFrame) -> DataFrame:
+    """Skills asked for together: postings with both, shares of either skill's postings, and lift over chance."""
+    total = postings.count()
+    sets = postings.select(F.array_distinct("skills").alias("skills"))
+    pairs = (sets.select("skills", F.explode("skills").alias("skill_a"))
+             .select("skill_a", F.explode(F.filter("skills", lambda s: s > F.col("skill_a"))).alias("skill_b"))
+             .groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("n")))
+    counts = skill_counts(postings)
+    a, b = (counts.select(F.col("skill").alias(f"skill_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    return pairs.join(a, "skill_a").join(b, "skill_b").select(
+        "skill_a", "skill_b", "n", (F.col("n") / F.col("n_a")).alias("share_a"), (F.col("n") / F.col("n_b")).alias("share_b"),
+        (F.col("n") * F.lit(float(total)) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def place_city(place: Column) -> Column:
+    """City of an offer's place label, upper case: ``75 - Paris`` and ``Paris (75)`` give ``PARIS``; null without letters."""
+    bare = F.regexp_replace(F.regexp_replace(place, r"(?s)^\d.*? - ", ""), r"\([^(]*\)\z", "")
+    return F.when(bare.rlike(r"\p{L}"), F.upper(F.trim(bare)))
+
+
+def salary_by_city(enriched: DataFrame) -> DataFrame:
+    """Salary levels per city, pay period and currency; amounts are not converted."""
+    paid = enriched.withColumn("city", place_city(F.col("lieu_travail_clean"))).where("min_salary is not null and city is not null")
+    return paid.groupBy("city", "salary_periodicity", "currency").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("min_salary").alias("avg_min"), F.avg("max_salary").alias("avg_max"),
+        F.min("min_salary").alias("lowest_min"), F.max("max_salary").alias("highest_max"))

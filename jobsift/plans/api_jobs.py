@@ -181,6 +181,16 @@ def salary_by_contract(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     return reports.salary_by_contract(_enriched(spark, tables_dir, as_of))
 
 
+def salary_by_city(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Salary levels per city, period and currency."""
+    return reports.salary_by_city(_enriched(spark, tables_dir, as_of))
+
+
+def offer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of every offer and what changed between them."""
+    return offers.offer_history(_offers(spark, tables_dir))
+
+
 def daily_offer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, unreadable files, offers and distinct ids per collection day.
 

@@ -180,3 +180,36 @@ WITH c AS (SELECT company, count(*) AS company_n FROM wh_jobs WHERE company IS N
 SELECT j.company, j.contract_type, count(*) AS n, count(*) / c.company_n AS share
 FROM wh_jobs j JOIN c USING (company) WHERE j.contract_type IS NOT NULL GROUP BY j.company, j.contract_type, c.company_n
 """
+
+
+def skill_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change in the postings that ask for each skill."""
+    return reports.skill_demand_trend(_pws(spark, tables_dir))
+
+
+def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills that employers ask for together, compared with chance."""
+    return reports.skill_pairs(_pws(spark, tables_dir))
+
+
+SKILL_DEMAND_TREND_SQL = f"""
+WITH m AS ({SKILL_DEMAND_BY_MONTH_SQL}),
+     span AS (SELECT date_trunc('month', min(scraped_at)) AS lo, date_trunc('month', max(scraped_at)) AS hi FROM wh_jobs),
+     j AS (SELECT CAST(COALESCE(c.month, p.month + INTERVAL 1 MONTH) AS DATE) AS month, COALESCE(c.skill, p.skill) AS skill,
+                  COALESCE(c.n, 0) AS n, COALESCE(p.n, 0) AS base
+           FROM m c FULL JOIN m p ON c.skill = p.skill AND c.month = p.month + INTERVAL 1 MONTH)
+SELECT month, skill, n, CASE WHEN month > lo THEN base END AS previous_n, CASE WHEN month > lo THEN n - base END AS change,
+       CASE WHEN month > lo AND base > 0 THEN 100.0 * (n - base) / base END AS change_pct
+FROM j, span WHERE month <= hi
+"""
+
+SKILL_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT js.job_id, k.name FROM wh_job_skills js JOIN wh_skills k ON k.id = js.skill_id
+           WHERE js.job_id IN (SELECT id FROM wh_jobs)),
+     c AS (SELECT name, count(*) AS n FROM s GROUP BY name),
+     p AS (SELECT a.name AS skill_a, b.name AS skill_b, count(*) AS n
+           FROM s a JOIN s b ON a.job_id = b.job_id AND a.name < b.name GROUP BY ALL)
+SELECT skill_a, skill_b, p.n, p.n / ca.n AS share_a, p.n / cb.n AS share_b,
+       p.n * (SELECT count(*) FROM wh_jobs) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.name = skill_a JOIN c cb ON cb.name = skill_b
+"""

@@ -36,6 +36,8 @@ CASES = {
     "scrape_batch_postings": (board_jobs.scrape_batch_postings, board_jobs.SCRAPE_BATCH_POSTINGS_SQL),
     "search_merge": (board_jobs.search_merge, board_jobs.SEARCH_MERGE_SQL),
     "skill_demand_by_month": (warehouse_jobs.skill_demand_by_month, warehouse_jobs.SKILL_DEMAND_BY_MONTH_SQL),
+    "skill_demand_trend": (warehouse_jobs.skill_demand_trend, warehouse_jobs.SKILL_DEMAND_TREND_SQL),
+    "skill_pairs": (warehouse_jobs.skill_pairs, warehouse_jobs.SKILL_PAIRS_SQL),
     "api_contract_class": (api_jobs.api_contract_class, api_jobs.API_CONTRACT_CLASS_SQL),
     "seniority_class": (api_jobs.seniority_class, api_jobs.SENIORITY_CLASS_SQL),
     "posting_contract_class": (board_jobs.posting_contract_class, board_jobs.POSTING_CONTRACT_CLASS_SQL),

@@ -36,3 +36,29 @@ def test_top_locations_case_and_distinct_before_cut(spark):
     out = reports.top_locations(spark.createDataFrame(rows, JOBS), 2).collect()
     assert [(r.city, r.n, r.pct, r.unique_locations, r.total) for r in out] == [
         ("Paris", 2, 33.33, 4, 6), ("-", 1, 16.67, 4, 6)]
+
+
+def test_city_of_place_labels(spark):
+    places = ["75 - Paris", "75 - PARIS", "Paris (75)", "Aix - en (x) (13)", "92320", "France", "Paris )", None]
+    out = spark.createDataFrame([(p,) for p in places], "p string").select(reports.place_city(F.col("p")).alias("c")).collect()
+    assert [r.c for r in out] == ["PARIS", "PARIS", "PARIS", "AIX - EN (X)", None, "FRANCE", "PARIS )", None]
+
+
+def test_salary_by_city_leaves_out_unpaid_and_unplaced_offers(spark):
+    rows = [("75 - Paris", 10.0, 20.0), ("Paris (75)", 30.0, None), ("75000", 5.0, 6.0), ("Lyon", None, 9.0), ("Nice", 7.0, None)]
+    offers = spark.createDataFrame([(*r, "yearly", "EUR") for r in rows],
+                                   "lieu_travail_clean string, min_salary double, max_salary double, salary_periodicity string, currency string")
+    assert sorted(map(tuple, reports.salary_by_city(offers).collect())) == [
+        ("NICE", "yearly", "EUR", 1, 7.0, None, 7.0, None), ("PARIS", "yearly", "EUR", 2, 20.0, 20.0, 10.0, 20.0)]
+
+
+def test_offer_history_merges_equal_neighbours(spark):
+    from jobsift.operators.offers import offer_history
+    rows = [("a", None, "x", "local", 0), ("a", "2025-01-02T00:00:00Z", "x", "s3", 0), ("a", "2025-01-03T00:00:00.000Z", "old", "local", 1),
+            ("a", "2025-01-03T00:00:00Z", "y", "s3", 0), ("a", "2025-01-04T00:00:00Z", None, "local", 0), ("", None, "z", "local", 2)]
+    offers = spark.createDataFrame([(i, t, n, "d", None, None, None, s, "f", p) for i, t, n, s, p in rows],
+                                   "id string, dateActualisation string, intitule string, description string, typeContrat string, "
+                                   "salaire_libelle string, lieu_travail_libelle string, store string, file_name string, position int")
+    out = sorted((r.version, r.intitule, str(r.valid_from), str(r.valid_to), r.changed_fields) for r in offer_history(offers).collect())
+    assert out == [(1, "x", "None", "2025-01-03 00:00:00", []), (2, "y", "2025-01-03 00:00:00", "2025-01-04 00:00:00", ["intitule"]),
+                   (3, None, "2025-01-04 00:00:00", "None", ["intitule"])]
