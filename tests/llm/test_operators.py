@@ -178,3 +178,19 @@ def test_identity_terms_do_not_add_to_toxicity():
 
     assert gap(fair) < gap(plain) / 2
     assert fair.score(b"what idiots and fools") > 0.5 > fair.score(b"kind and clever men")
+
+
+def test_components_of_long_chains_and_rings(spark):
+    import random
+    from jobsift.llm.components import components
+    rng = random.Random(5)
+    ids = rng.sample(range(10_000), 400)
+    chain, ring, rest = ids[:250], ids[250:300], ids[300:]
+    edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), *((rng.choice(rest), rng.choice(rest)) for _ in range(60))]
+    label = {i: i for i in ids}
+    for _ in ids:
+        for a, b in edges:
+            label[a] = label[b] = min(label[a], label[b])
+    expected = {n: label[n] for a, b in edges if a != b for n in (a, b)}
+    found = components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert len(found) == len(expected) and {r["node"]: r["label"] for r in found} == expected
