@@ -59,6 +59,7 @@ def test_offer_history_merges_equal_neighbours(spark):
     offers = spark.createDataFrame([(i, t, n, "d", None, None, None, s, "f", p) for i, t, n, s, p in rows],
                                    "id string, dateActualisation string, intitule string, description string, typeContrat string, "
                                    "salaire_libelle string, lieu_travail_libelle string, store string, file_name string, position int")
+    assert dict(offer_history(offers).dtypes)["valid_from"] == "timestamp_ntz"
     out = sorted((r.version, r.intitule, str(r.valid_from), str(r.valid_to), r.changed_fields) for r in offer_history(offers).collect())
     assert out == [(1, "x", "None", "2025-01-03 00:00:00", []), (2, "y", "2025-01-03 00:00:00", "2025-01-04 00:00:00", ["intitule"]),
                    (3, None, "2025-01-04 00:00:00", "None", ["intitule"])]
