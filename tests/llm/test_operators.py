@@ -64,20 +64,42 @@ def test_repeated_lines(docs):
         assert got[i] == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
-def test_similar_components(docs):
-    texts = known(docs)
+def brute_components(texts, size, percent):
     sets = {}
     for i, t in texts.items():
         w = t.replace("É", "\0").lower().replace("\0", "É").split()
-        sets[i] = {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     label = {i: i for i in sets}
     for _ in sets:
+        before = dict(label)
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if a < b and label[a] != label[b] and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            break
+    return {i: (len(s), label[i]) for i, s in sets.items()}
+
+
+def test_similar_components(docs):
     got = by_id(shingle_join.similar_components(docs, 3, 90), "n_shingles", "component_id")
-    assert got == {i: (len(s), label[i]) for i, s in sets.items()}
+    assert got == brute_components(known(docs), 3, 90)
+
+
+def test_similar_components_near_the_limit(spark):
+    """Made-up texts that all quote one passage, with copies that differ in as many words as the limit allows, or in more."""
+    r = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    rows = []
+    for k in range(60):
+        words = passage + [f"w{r.randrange(5000)}" for _ in range(r.choice([40, 150, 500, 1500]))]
+        rows.append((len(rows), " ".join(words)))
+        for share in (0.018, 0.022, 0.026):
+            changed = set(r.sample(range(len(words)), max(1, int(share * len(words)))))
+            rows.append((len(rows), " ".join("x" if i in changed else w for i, w in enumerate(words))))
+    got = by_id(shingle_join.similar_components(spark.createDataFrame(rows, "doc_id bigint, text string")), "n_shingles", "component_id")
+    assert got == brute_components(dict(rows), 5, 80)
+    assert len({label for _, label in got.values()}) >= 60
 
 
 def test_repeats_are_removed(docs):
