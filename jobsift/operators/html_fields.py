@@ -1,26 +1,22 @@
-"""Raw field extraction from stored posting pages.
+"""Raw field texts of stored posting pages.
 
-This is the one step that runs Python per row: HTML is parsed with the
-standard library's ``html.parser`` inside ``mapInArrow`` (Arrow batches, no
-per-row serialisation), a small DOM is built, and ordered selector lists pick
-each field. Everything after this step is native Spark expressions.
-
-Selectors support a small CSS subset: ``tag``, ``.class``, ``[attr='v']``,
-``[attr*='v']``, ``[attr^='v']``, ``:has(simple)``, ``:contains('text')``
-(own text), the descendant combinator (space) and ``A ~ B`` (the first
-following sibling ``B`` of an ``A``).
+This is the one step that runs Python per row, inside ``mapInArrow``. A page is
+read once from top to bottom with the standard library's ``html.parser``. No
+tree is built: the reader notes where each known place of a page begins and
+ends in the text so far. Unclosed and crossed tags therefore do no harm, however
+deep they are. Everything after this step is native Spark expressions.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 SENTINELS = {
     "title": "Titre non disponible", "company": "Entreprise non disponible", "location": "Lieu non disponible",
@@ -29,300 +25,126 @@ SENTINELS = {
     "salary": "Salaire non disponible", "publication_date": "Date non disponible",
 }
 
-# Ordered selector lists per field: the board's historical class and test-id
-# hooks first, then the markup of the stored pages (header title, company
-# link, icon-tagged list items).
-SELECTORS = {
-    "title": ["h1[data-testid='job-title']", "h1.job-title", "h1.sc-dmqHEX", "h1.wui-heading--lg",
-              "h1[class*='JobViewTitle']", "div.header h1", "main h1"],
-    "company": ["div[data-testid='job-company-name']", "a[data-testid='company-link']", "div.sc-beqWaB a",
-                "div.company-name", "a[href*='/companies/']"],
-    "location": ["div[data-testid='job-location']", "div.location", "div[class*='Location']",
-                 "ul.tags li:has(i.icon-location)", "div:contains('Lieu') ~ div"],
-    "contract_type": ["div[data-testid='job-contract-type']", "div.contract-type", "div[class*='ContractType']",
-                      "ul.tags li:has(i.icon-contract)", "div:contains('Type de contrat') ~ div"],
-    "experience_label": ["ul.tags li:has(i.icon-suitcase)", "div:contains('Expérience') ~ div"],
-    "experience_other": ["div[data-testid='job-experience']", "div.experience"],
-    "salary": ["div[data-testid='job-salary']", "div.salary", "div[class*='Salary']",
-               "ul.tags li:has(i.icon-salary)", "div:contains('Salaire') ~ div",
-               "div:contains('Rémunération') ~ div"],
-    "category": ["div:contains('Secteur') ~ div", "div:contains('Catégorie') ~ div",
-                 "div[data-testid='job-category']", "div.category"],
-    "date_text": ["div[data-testid='job-publication-date']", "div.publication-date", "time",
-                  "div.header span:contains('il y a')"],
-    "description_first": ["div[class*='DescriptionContent']", "div[class*='JobDescription']",
-                          "div[data-testid='job-description']", "div.sc-beqWaB", "div.wui-rich-text"],
+#: Where each field stands on a page; the first place with text gives it.
+PLACES = {
+    "title": ("heading", "page title"),
+    "company": ("company link",),
+    "location": ("icon-location",),
+    "contract_type": ("icon-contract",),
+    "salary": ("icon-salary",),
+    "experience": ("icon-suitcase",),
+    "published": ("time", "age"),
+    "description": ("description", "section"),
+    "body_text": ("page",),
 }
-DESCRIPTION_SELECTORS = ["div[data-testid='job-description']", "div.job-description", "div[class*='Description']",
-                         "div[class*='MarkdownText']", "div[class*='JobDescription']", "div[class*='job-sections']",
-                         "section[data-section='description']"]
-
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-BLOCK = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "footer", "form", "h1", "h2",
-         "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "tr",
-         "ul", "title"}
-SKIP = {"script", "style", "head", "noscript", "template"}
-
+LINE_TAGS = {"br", "dd", "div", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "header", "li", "main", "ol", "p", "section", "table", "tr", "ul"}
+UNSEEN_TAGS = {"script", "style", "noscript", "template"}
+SIMILAR_OFFERS = "Offres similaires"
+AGE = re.compile(r"il y a \d+ \w+", re.IGNORECASE)
 
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
 
-    def __init__(self, tag, attrs, parent):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+def clean_lines(text: str) -> str:
+    """``text`` without blank lines, and with single spaces inside lines."""
+    return "\n".join(line for raw in text.split("\n") if (line := " ".join(raw.split())))
 
-    def elements(self):
-        return [c for c in self.children if isinstance(c, Node)]
 
+class PageReader(HTMLParser):
+    """Collects the first text of each place of a page in ``found``."""
 
-class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.cur = self.root
-
-    def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-        if tag not in VOID:
-            self.cur = node
-
-    def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(Node(tag, {k: (v or "") for k, v in attrs}, self.cur))
-
-    def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            self.cur = n.parent
-
-    def handle_data(self, data):
-        self.cur.children.append(data)
-
-
-def parse(html: str) -> Node:
-    b = _Builder()
-    try:
-        b.feed(html or "")
-        b.close()
-    except Exception:  # a page that breaks the parser keeps what was built so far
-        pass
-    return b.root
-
-
-def _raw_text(node: Node, out: list) -> None:
-    pending = node.children[::-1]
-    while pending:  # no recursion: pages can nest unclosed tags thousands deep
-        c = pending.pop()
-        if isinstance(c, str):
-            out.append(c)
-        elif c.tag not in SKIP:
-            if c.tag in BLOCK:
-                out.append("\n")
-                pending.append("\n")
-            pending += c.children[::-1]
-
-
-# Spaces within a line: tabs, form feeds, and the Unicode space separators
-# (no-break, en/em and thin spaces, narrow no-break, ideographic).
-_SPACES = re.compile(r"[ \t\f\v\u00a0\u2000-\u200a\u202f\u205f\u3000]+")
-
-
-def text_of(node: Node) -> str:
-    """Visible-ish text: block elements on their own lines, spaces collapsed per line."""
-    out: list = []
-    _raw_text(node, out)
-    lines = (_SPACES.sub(" ", ln).strip() for ln in "".join(out).split("\n"))
-    return "\n".join(ln for ln in lines if ln)
-
+        self.parts: list[str] = []
+        self.begun: dict[str, int] = {}
+        self.found: dict[str, str] = {}
+        self.unseen = ""
 
-def own_text(node: Node) -> str:
-    return "".join(c for c in node.children if isinstance(c, str))
+    def begin(self, place: str) -> None:
+        self.begun.setdefault(place, len(self.parts))
 
+    def end(self, *places: str) -> None:
+        for place in places:
+            if place in self.begun:
+                text = clean_lines("".join(self.parts[self.begun.pop(place):]))
+                if text and not (place == "section" and text.startswith(SIMILAR_OFFERS)):
+                    self.found.setdefault(place, text)
 
-_SIMPLE = re.compile(r"""([a-zA-Z0-9]+)|\.([\w-]+)|\[([\w-]+)(?:([*^]?=)'([^']*)')?\]|:has\(([^)]*)\)|:contains\('([^']*)'\)""")
+    def end_item(self) -> None:
+        self.end(*[place for place in self.begun if place.startswith("icon-")])
 
+    def handle_starttag(self, tag, attrs):
+        have = {name: value or "" for name, value in attrs}
+        if tag in LINE_TAGS:
+            self.parts.append("\n")
+        if tag in UNSEEN_TAGS:
+            self.unseen = tag
+        elif tag == "title":
+            self.begin("page title")
+        elif tag == "body":
+            self.end("page title")
+            self.parts.clear()
+        elif tag == "h1":
+            self.begin("heading")
+        elif tag == "a" and "/companies/" in have.get("href", "") and "/jobs/" not in have["href"]:
+            self.begin("company link")
+        elif tag == "li":
+            self.end_item()
+        elif tag == "i" and have.get("class", "").startswith("icon-"):
+            self.begin(have["class"])
+        elif tag == "time" and have.get("datetime"):
+            self.found.setdefault("time", have["datetime"])
+        elif tag == "section":
+            self.end_item()
+            self.end("heading", "company link", "description", "section")
+            if "age" not in self.found and (age := AGE.search("".join(self.parts))):
+                self.found["age"] = age[0]
+            self.begin("description" if have.get("data-section") == "description" else "section")
 
-def _compile_simple(s: str):
-    tag, checks = None, []
-    for m in _SIMPLE.finditer(s):
-        if m.group(1):
-            tag = m.group(1).lower()
-        elif m.group(2):
-            checks.append(("class", m.group(2)))
-        elif m.group(3):
-            checks.append(("attr", m.group(3), m.group(4), m.group(5)))
-        elif m.group(6):
-            checks.append(("has", _compile_simple(m.group(6))))
-        elif m.group(7) is not None:
-            checks.append(("contains", m.group(7)))
-    return tag, checks
-
-
-def _matches(node: Node, simple) -> bool:
-    tag, checks = simple
-    if tag and node.tag != tag:
-        return False
-    for chk in checks:
-        kind = chk[0]
-        if kind == "class":
-            if chk[1] not in node.attrs.get("class", "").split():
-                return False
-        elif kind == "attr":
-            _, name, op, val = chk
-            if name not in node.attrs:
-                return False
-            have = node.attrs[name]
-            if op == "=" and have != val or op == "*=" and val not in have or op == "^=" and not have.startswith(val):
-                return False
-        elif kind == "has":
-            if not any(_matches(d, chk[1]) for d in _descendants(node)):
-                return False
-        elif kind == "contains":
-            if chk[1] not in own_text(node):
-                return False
-    return True
-
-
-def _descendants(node: Node):
-    stack = list(reversed(node.elements()))
-    while stack:
-        n = stack.pop()
-        yield n
-        stack.extend(reversed(n.elements()))
-
-
-def compile_selector(sel: str):
-    """A selector as a list of (combinator, simple) from left to right."""
-    # A parenthesised argument, as in :contains('Type de contrat'), may hold spaces.
-    tokens = re.findall(r"~|(?:[^\s~()]+|\([^)]*\))+", sel)
-    steps, comb = [], " "
-    for tok in tokens:
-        if tok == "~":
-            comb = "~"
-            continue
-        steps.append((comb, _compile_simple(tok)))
-        comb = " "
-    return steps
-
-
-class Document:
-    """A parsed page with its elements in document order, indexed by tag."""
-
-    def __init__(self, root: Node):
-        self.root = root
-        self.order: dict[int, int] = {}
-        self.by_tag: dict[str, list] = {}
-        for i, n in enumerate(_descendants(root)):
-            self.order[id(n)] = i
-            self.by_tag.setdefault(n.tag, []).append(n)
-
-
-def _is_descendant(node: Node, ancestor: Node) -> bool:
-    p = node.parent
-    while p is not None:
-        if p is ancestor:
-            return True
-        p = p.parent
-    return False
-
-
-def select(doc: Document, steps) -> list:
-    """Elements matching a compiled selector, in document order."""
-    comb0, first = steps[0]
-    tag = first[0]
-    pool = doc.by_tag.get(tag, []) if tag else [n for lst in doc.by_tag.values() for n in lst]
-    current = [n for n in pool if _matches(n, first)]
-    for comb, simple in steps[1:]:
-        found, seen = [], set()
-        if comb == "~":
-            for ctx in current:
-                sibs = ctx.parent.elements() if ctx.parent else []
-                after = sibs[sibs.index(ctx) + 1:]
-                cand = next((x for x in after if _matches(x, simple)), None)
-                if cand is not None and id(cand) not in seen:
-                    seen.add(id(cand))
-                    found.append(cand)
-        else:
-            tag = simple[0]
-            pool = doc.by_tag.get(tag, []) if tag else [n for lst in doc.by_tag.values() for n in lst]
-            for n in pool:
-                if id(n) not in seen and _matches(n, simple) and any(_is_descendant(n, c) for c in current):
-                    seen.add(id(n))
-                    found.append(n)
-        current = sorted(found, key=lambda n: doc.order[id(n)])
-    return current
-
-
-COMPILED = {k: [compile_selector(s) for s in v] for k, v in SELECTORS.items()}
-COMPILED_DESCRIPTION = [compile_selector(s) for s in DESCRIPTION_SELECTORS]
-COMPILED_SECTIONS = compile_selector("main section")
-COMPILED_TIME = compile_selector("time")
-COMPILED_BODY = compile_selector("body")
-
+    def handle_endtag(self, tag):
+        if tag in LINE_TAGS:
+            self.parts.append("\n")
+        if tag == self.unseen:
+            self.unseen = ""
+        elif tag in ("li", "ul"):
+            self.end_item()
+        elif tag in ENDS:
+            self.end(*ENDS[tag])
 
-def first_text(doc: Document, selectors) -> str | None:
-    """First non-blank text of the first element of each selector, in selector order."""
-    for steps in selectors:
-        hits = select(doc, steps)
-        if hits:
-            t = text_of(hits[0])
-            if t.strip():
-                return t
-    return None
+    def handle_data(self, data):
+        if not self.unseen:
+            self.parts.append(re.sub(r"\s", " ", data))
 
 
-def extract_page(html: str) -> dict:
-    root = parse(html)
-    doc = Document(root)
-    row = {name: first_text(doc, sels) for name, sels in COMPILED.items()}
-    times = select(doc, COMPILED_TIME)
-    row["time_datetime"] = (times[0].attrs.get("datetime") or None) if times else None
-    row["description_candidates"] = [
-        "\n".join(t for t in (text_of(e) for e in select(doc, steps)) if t.strip())
-        for steps in COMPILED_DESCRIPTION]
-    row["main_sections"] = [text_of(s) for s in select(doc, COMPILED_SECTIONS)]
-    body = select(doc, COMPILED_BODY)
-    row["body_text"] = text_of(body[0] if body else root)
-    return row
+ENDS = {"title": ["page title"], "h1": ["heading"], "a": ["company link"], "section": ["description", "section"]}
 
 
-RAW_FIELDS = T.StructType([
-    T.StructField("fetch_id", T.LongType()), T.StructField("url", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    *[T.StructField(n, T.StringType()) for n in SELECTORS],
-    T.StructField("time_datetime", T.StringType()),
-    T.StructField("description_candidates", T.ArrayType(T.StringType())),
-    T.StructField("main_sections", T.ArrayType(T.StringType())),
-    T.StructField("body_text", T.StringType()),
-])
+def read_page(html: str | None) -> dict[str, str | None]:
+    """The text of each field of :data:`PLACES`, null where the page has none."""
+    reader = PageReader()
+    try:
+        reader.feed(html or "")
+        reader.close()
+    except AssertionError:  # html.parser gives up at a malformed declaration such as <![x; what came before it counts
+        pass
+    reader.end_item()
+    reader.end(*list(reader.begun))
+    reader.found["page"] = clean_lines("".join(reader.parts))
+    return {field: next((reader.found[p] for p in places if reader.found.get(p)), None) for field, places in PLACES.items()}
 
 
-def _extract_batches(batches):
-    names = [f.name for f in RAW_FIELDS.fields]
-    arrow_schema = pa.schema([
-        pa.field("fetch_id", pa.int64()), pa.field("url", pa.string()), pa.field("fetched_at", pa.timestamp("us")),
-        *[pa.field(n, pa.string()) for n in SELECTORS], pa.field("time_datetime", pa.string()),
-        pa.field("description_candidates", pa.list_(pa.string())), pa.field("main_sections", pa.list_(pa.string())),
-        pa.field("body_text", pa.string())])
+def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = batch.to_pydict()
-        out = {n: [] for n in names}
-        for fid, url, fetched, html in zip(cols["fetch_id"], cols["url"], cols["fetched_at"], cols["html"]):
-            row = extract_page(html)
-            out["fetch_id"].append(fid)
-            out["url"].append(url)
-            out["fetched_at"].append(fetched)
-            for n in names[3:]:
-                out[n].append(row[n])
-        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+        pages = [read_page(html) for html in batch.column(3).to_pylist()]
+        fields = [pa.array([page[field] for page in pages], pa.string()) for field in PLACES]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *fields], [*batch.schema.names[:3], *PLACES])
 
 
 def extract_raw_fields(pages: DataFrame) -> DataFrame:
-    """One row per page with the raw text of each field (null when no selector finds text).
+    """One row per page with the text of each field (null where the page has none).
 
     This module is shipped to the Python workers by value, so executors need
     only PySpark and PyArrow, not an installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pages.select("fetch_id", "url", "fetched_at", "html").mapInArrow(_extract_batches, RAW_FIELDS)
+    fields = ", ".join(f"{field} string" for field in PLACES)
+    return (pages.selectExpr("cast(fetch_id as bigint) fetch_id", "url", "cast(fetched_at as timestamp_ntz) fetched_at", "html")
+            .mapInArrow(_read_batches, f"fetch_id bigint, url string, fetched_at timestamp_ntz, {fields}"))

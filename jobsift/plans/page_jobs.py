@@ -37,21 +37,14 @@ def _latest_posting_pages(spark, tables_dir):
 
 
 def field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw posting fields of each posting page: first non-blank selector text, else the sentinel."""
+    """Raw posting fields of each posting page: the first place with text, else the sentinel."""
     from pyspark.sql import functions as F
 
     from jobsift.operators.html_fields import SENTINELS, extract_raw_fields
     raw = extract_raw_fields(_latest_posting_pages(spark, tables_dir))
-    return raw.select(
-        "fetch_id", "url",
-        *[F.coalesce(F.col(src), F.lit(SENTINELS[dst])).alias(dst) for src, dst in (
-            ("title", "title"), ("company", "company"), ("location", "location"),
-            ("contract_type", "contract_type"), ("category", "category"), ("salary", "salary"))],
-        F.coalesce(F.col("experience_label"), F.col("experience_other"), F.lit(SENTINELS["experience"]))
-        .alias("experience"),
-        F.coalesce(F.col("time_datetime"), F.col("date_text"), F.lit(SENTINELS["publication_date"]))
-        .alias("publication_date"),
-        F.coalesce(F.col("description_first"), F.lit(SENTINELS["description"])).alias("description"))
+    raw = raw.withColumnRenamed("published", "publication_date").withColumn("category", F.lit(None).cast("string"))
+    return raw.select("fetch_id", "url", *[F.coalesce(F.col(c), F.lit(SENTINELS[c])).alias(c) for c in (
+        "title", "company", "location", "contract_type", "category", "salary", "experience", "publication_date", "description")])
 
 
 def page_extraction(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

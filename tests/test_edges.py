@@ -40,12 +40,8 @@ def test_absurd_relative_date_has_no_value(spark):
 
 
 def test_deeply_nested_text():
-    node = inner = html_fields.Node("div", {}, None)
-    for _ in range(5000):
-        inner.children.append(child := html_fields.Node("p", {}, inner))
-        inner = child
-    inner.children.append("deep")
-    assert html_fields.text_of(node) == "deep"
+    page = html_fields.read_page("<body><h1>Top</h1>" + "<p><div>" * 5000 + "deep")
+    assert page["title"] == "Top" and page["body_text"] == "Top\ndeep"
 
 
 def test_csv_keeps_outer_spaces(spark, tmp_path):
