@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import derive_city
+from jobsift.operators.sequence import number_rows
 
 
 def postings_with_skills(jobs: DataFrame, bridge: DataFrame, skills: DataFrame) -> DataFrame:
@@ -56,7 +57,10 @@ def distribution(df: DataFrame, label: str, digits: int = 2) -> DataFrame:
 
 
 def top_k(counts: DataFrame, label: str, k: int | None, rank: bool = True) -> DataFrame:
-    """The ``k`` rows with largest ``n``, ties cut by label ascending, with rank 1..k."""
+    """The ``k`` rows with largest ``n``, ties cut by label ascending, with rank 1..k; ``k=None`` ranks all rows, in many tasks."""
+    if k is None and rank:
+        numbered = number_rows(counts.withColumn("_fewest", -F.col("n")), ["_fewest", label], name="rank").drop("_fewest")
+        return numbered.withColumn("rank", F.col("rank").cast("int")).orderBy("rank")
     ordered = counts.orderBy(F.col("n").desc(), F.col(label))
     if k is not None:
         ordered = ordered.limit(k)

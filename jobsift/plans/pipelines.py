@@ -203,7 +203,8 @@ def market_report(spark: SparkSession, tables_dir: str, k_skills: int = 20, k_lo
     time) is also written as one JSON document.
     """
     pws = reports.postings_with_skills(inputs.wh_jobs(spark, tables_dir), inputs.wh_job_skills(spark, tables_dir),
-                                       inputs.wh_skills(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+                                       inputs.wh_skills(spark, tables_dir))
+    pws = pws.select("id", "source", "contract_type", "location", "scraped_at", "skills").persist(StorageLevel.MEMORY_AND_DISK)
     totals = reports.skill_totals(pws)
     summary_counts = pws.agg(F.count(F.lit(1)).alias("total_jobs"),
                              F.count_distinct("source").alias("unique_sources"))

@@ -19,6 +19,8 @@ def test_top_skills_ties_and_cut(spark):
             (3, None, None, None, None, ["c", "b"]), (4, None, None, None, None, ["d"])]
     out = reports.top_skills(spark.createDataFrame(rows, JOBS), 2).collect()
     assert [(r.rank, r.skill, r.n) for r in out] == [(1, "a", 2), (2, "b", 2)]
+    everything = reports.top_skills(spark.createDataFrame(rows, JOBS), None).collect()
+    assert [(r.rank, r.skill, r.n) for r in everything] == [(1, "a", 2), (2, "b", 2), (3, "c", 2), (4, "d", 1)]
 
 
 def test_empty_inputs(spark):
