@@ -3,15 +3,24 @@
 Common words such as articles and prepositions are spread evenly over prose and
 rare in menus, tables and other frames. Each one anchors a signature: the chain
 of the next content words, with further common words skipped. The set of
-signatures is the fingerprint. Everything here is built from Spark's own
-functions.
+signatures is the fingerprint.
+
+:func:`near_copies` finds all documents with similar fingerprints. Signatures
+have one global order, rare ones first, so that similar sets share one of their
+first signatures. Only sets of matching size that do are compared. Everything
+here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.config import new_run_dir, shared_dir
+from jobsift.llm.components import components
+
 #: Frequent function words of English, French, German and Spanish.
 COMMON_WORDS = """
 a an and are as at be by for from in is it of on or that the this to was with
@@ -20,6 +29,7 @@ auf das dem den der die ein eine für im ist mit nicht sich sie und von zu
 con del el es los las lo no para por se su una y
 """.split()
 CHAIN = 2
+BUCKETS = 1 << 16  # signatures are counted in so many buckets to tell common ones
 
 
 def _any_of(words: list[str]) -> str:
@@ -57,3 +67,75 @@ def likeness(a: Column, b: Column) -> Column:
 def add_signatures(docs: DataFrame, column: str = "text", name: str = "signatures") -> DataFrame:
     """``docs`` with the signatures of ``column`` as column ``name``."""
     return docs.withColumn(name, signatures(F.col(column)))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) ``pairs`` whose signature sets are alike by ``percent``."""
+    a, b = (sets.select(F.col("node").alias(x), F.col("signatures").alias(f"of_{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+
+
+def _can_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sets can be alike by ``percent`` if the signature at these places is the first they share."""
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
+    return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _first_signatures(sets: DataFrame, percent: int) -> DataFrame:
+    """(sig, node, n, pos) for each signature by which a similar set can be found, ``pos`` being its place among the ``n`` of its set."""
+    bucket = F.col("sig").bitwiseAND(F.lit(BUCKETS - 1))
+    level = bytearray(BUCKETS)  # of how common the signatures of a bucket are
+    for at, n in sets.select(F.explode("signatures").alias("sig")).groupBy(bucket.alias("at")).count().collect():
+        level[at] = min(255, int(8 * math.log2(n + 1)))
+    ordered = F.array_sort(F.transform("signatures", lambda s: F.struct(
+        F.substring(F.lit(level), s.bitwiseAND(F.lit(BUCKETS - 1)) + 1, F.lit(1)).alias("level"), s.alias("sig"))))
+    n = F.size("signatures")
+    first = F.slice(ordered, F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
+    rows = sets.select("node", n.alias("n"), F.posexplode(first).alias("pos", "at")).select(F.col("at.sig").alias("sig"), "node", "n", "pos")
+    return rows.withColumn("holders", F.count("*").over(Window.partitionBy("sig"))).where("holders > 1").drop("holders")
+
+
+def _by_size(rows: DataFrame, percent: int) -> DataFrame:
+    """(sig, part, own, doc), ``part`` being a class of set sizes.
+
+    Each set is in its own class and, with ``own`` false, in the next, so sets
+    of similar size meet in one of them.
+    """
+    part = F.floor(F.log("n") / -math.log(percent / 100) + 1e-9)
+    return rows.select("sig", F.struct("node", "n", "pos").alias("doc"), F.posexplode(F.array(part, part + 1)).alias("further", "part")).select(
+        "sig", "part", (F.col("further") == 0).alias("own"), "doc")
+
+
+def near_copies(docs: DataFrame, percent: int = 50) -> DataFrame:
+    """(doc_id, class_id) of each row of ``docs``, which has ``signatures``.
+
+    Rows are linked if their signature sets are alike by ``percent`` (Jaccard), and
+    a class holds all that links lead to. ``class_id`` is its smallest doc_id, or
+    null if none of its rows has one.
+
+    The documents that share a signature are first compared with one of them.
+    That joins most copies of one text, and only pairs from different classes are
+    compared after it, so a text with many copies needs no comparison of them all.
+    """
+    shared_dir(docs.sparkSession)
+    signed = docs.select("doc_id", "signatures", F.xxhash64("signatures").alias("node")).checkpoint()
+    sets = signed.select("node", "signatures").dropDuplicates(["node"]).checkpoint()
+    path = new_run_dir(docs.sparkSession, "signatures")
+    _first_signatures(sets, percent).write.parquet(path)
+    rows = _by_size(docs.sparkSession.read.parquet(path), percent)
+
+    pivot = rows.withColumn("pivot", F.min("doc").over(Window.partitionBy("sig", "part")))
+    pairs = pivot.where(_can_be_similar("doc", "pivot", percent)).select(F.col("pivot.node").alias("a"), F.col("doc.node").alias("b")).where("a <> b")
+    links = _similar(pairs.distinct(), sets, percent).checkpoint()
+
+    found = components(links).withColumnRenamed("node", "of")
+    labelled = rows.join(found, F.col("doc.node") == F.col("of"), "left").withColumn("label", F.coalesce("label", "doc.node"))
+    groups = labelled.groupBy("sig", "part", "label").agg(F.collect_list(F.struct("own", "doc")).alias("held"))
+    others = groups.select("sig", "part", F.col("label").alias("other"), F.col("held").alias("others"))
+    met = (groups.join(others, ["sig", "part"]).where("label < other").select(F.explode("held").alias("x"), "others")
+           .select("x", F.explode("others").alias("y")).where(F.col("x.own") | F.col("y.own")).where(_can_be_similar("x.doc", "y.doc", percent)))
+    further = _similar(met.select(F.col("x.doc.node").alias("a"), F.col("y.doc.node").alias("b")).distinct(), sets, percent).checkpoint()
+
+    classes = signed.select("doc_id", "node").join(components(links.union(further)), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    return classes.join(classes.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("doc_id", "class_id")

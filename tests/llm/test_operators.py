@@ -176,6 +176,28 @@ def test_fingerprints(spark):
     assert [r[0] for r in got] == [1.0, 1.0, 0.0]
 
 
+def test_near_copies_are_found_wherever_they_are(spark):
+    """Against brute force over made-up signature sets: copies of all degrees, common signatures, equal sets, and odd doc_ids."""
+    r = random.Random(6)
+    sets = []
+    for _ in range(60):
+        base = r.sample(range(100_000), r.randint(1, 60)) + r.sample(range(12), 5)
+        for _ in range(r.choice([1, 1, 2, 9])):
+            sets.append(sorted({x if r.random() > 0.2 else r.randrange(100_000) for x in base}))
+    sets += sets[:5]
+    r.shuffle(sets)
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 2 * len({*a} & {*b}) >= len({*a} | {*b}) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(sets)), "doc_id bigint, signatures array<int>")
+    assert {x.doc_id: x.class_id for x in fingerprints.near_copies(docs).collect()} == dict(enumerate(label))
+    odd = spark.createDataFrame([(None, [1]), (3, [2]), (3, [5]), (None, [5]), (9, [5])], docs.schema)
+    assert sorted(map(str, map(tuple, fingerprints.near_copies(odd).collect()))) == ["(3, 3)", "(3, 3)", "(9, 3)", "(None, 3)", "(None, None)"]
+
+
 def test_languages_of_held_out_texts(spark):
     r = random.Random(2)
     common = {"aa": "the of and with this from that have".split(), "bb": "der die und nicht mit eine für über".split()}
