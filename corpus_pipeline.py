@@ -25,8 +25,14 @@ def _with_text_of(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fills in ``lang`` from the text; documents in no language, such as those without letters, go."""
-    found = predict_language(docs, train_on_documents(docs))
+    """Fills in ``lang`` from the text; documents in no language, such as those without letters, go.
+
+    If too few documents have a ``lang`` to learn any language from, all with a letter stay, with ``lang`` as it is.
+    """
+    network = train_on_documents(docs)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = predict_language(docs, network)
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
