@@ -2,8 +2,9 @@
 
 Common words such as articles and prepositions are spread evenly over prose and
 rare in menus, tables and other frames. Each one anchors a signature: the chain
-of the next content words, with further common words skipped. The set of
-signatures is the fingerprint.
+of the next content words, with further common words skipped. Long stretches
+without common words, as in lists and in other languages, have signatures picked
+by their hash instead. The set of signatures is the fingerprint.
 
 :func:`near_copies` finds all documents with similar fingerprints. Signatures
 have one global order, rare ones first, so that similar sets share one of their
@@ -29,6 +30,8 @@ auf das dem den der die ein eine für im ist mit nicht sich sie und von zu
 con del el es los las lo no para por se su una y
 """.split()
 CHAIN = 2
+STRETCH = 6  # content words in a row that need signatures of their own
+PICKED = 3  # one in so many chains of a stretch is picked
 BUCKETS = 1 << 16  # signatures are counted in so many buckets to tell common ones
 
 
@@ -41,16 +44,20 @@ def _any_of(words: list[str]) -> str:
 def signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit hashes.
 
-    The start of the text counts as an anchor. A text without content words has
-    one signature for all of its words, so only the like of it resembles it;
-    null and empty texts share one.
+    The start of the text counts as an anchor. A text with fewer than three
+    signatures has one more for all of its words, so only equal ones have equal
+    sets; null and empty texts share one.
     """
     plain = F.concat(F.lit(" # "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")))
     marked = F.regexp_replace(plain, f" (?:{_any_of(COMMON_WORDS)})(?= |$)", " #")
     chain = "#(?=((?: #)*+ [^ #]++" + "(?:(?: #)*+ [^ #]++)?" * (CHAIN - 1) + "))"
     found = F.transform(F.regexp_extract_all(marked, F.lit(chain), F.lit(1)), lambda s: F.hash(F.replace(s, F.lit(" #"), F.lit(""))))
+    stretches = F.regexp_extract_all(marked, F.lit("(?: [^ #]++){%d,}+" % STRETCH), F.lit(0))
+    chains = F.flatten(F.transform(stretches, lambda s: F.regexp_extract_all(s, F.lit("(?=(" + " [^ ]++" * CHAIN + "))"), F.lit(1))))
+    picked = F.filter(F.transform(chains, lambda s: F.hash(s)), lambda h: F.pmod(h, F.lit(PICKED)) == 0)
     whole = F.array(F.hash(plain))
-    return F.transform(F.array(F.array_sort(F.array_distinct(found))), lambda x: F.when(F.size(x) > 0, x).otherwise(whole))[0]
+    return F.transform(F.array(F.array_distinct(F.concat(found, picked))),
+                       lambda x: F.array_sort(F.when(F.size(x) > 2, x).otherwise(F.array_union(x, whole))))[0]
 
 
 def fingerprint(found: Column) -> Column:

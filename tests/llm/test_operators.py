@@ -176,6 +176,17 @@ def test_fingerprints(spark):
     assert [r[0] for r in got] == [1.0, 1.0, 0.0]
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    r = random.Random(4)
+    words = ["".join(r.choice("bdfgklmprtvz") + r.choice("aiou") for _ in range(3)) for _ in range(400)]
+    listed = " ".join(words[:120])
+    prose = " ".join(f"the {w} of" for w in words[200:215])
+    rows = [(listed, " ".join(words[:2] + words[200:320])), (listed, " ".join(words[:90]) + " " + prose), ("red fox jumps", "red fox sleeps")]
+    other, edited, short = [x[0] for x in spark.createDataFrame(rows, "a string, b string").select(
+        fingerprints.likeness(fingerprints.signatures(F.col("a")), fingerprints.signatures(F.col("b")))).collect()]
+    assert other < 0.1 and edited > 0.4 and short < 1
+
+
 def test_near_copies_are_found_wherever_they_are(spark):
     """Against brute force over made-up signature sets: copies of all degrees, common signatures, equal sets, and odd doc_ids."""
     r = random.Random(6)
