@@ -42,9 +42,17 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates (80 % of five-word shingles), the one with the smallest doc_id."""
-    kept = similar_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps one row of each group of near duplicates (80 % of five-word shingles), the one with the smallest doc_id.
+
+    Rows count one by one, also those that repeat a doc_id or have none. A row
+    without doc_id is kept only if no row of its group has one. ``docs`` is a
+    stored table, as rows are told apart by their place in it.
+    """
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    groups = similar_components(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("row")
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

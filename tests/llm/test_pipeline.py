@@ -10,3 +10,11 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(*r, "web", 0) for r in rows], SCHEMA)
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert {(r.doc_id, r.text, r.lang) for r in kept} == {rows[0], rows[3]}
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark, tmp_path):
+    texts = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abcde"}
+    rows = [(7, "a"), (7, "a"), (None, "b"), (None, "c"), (5, "c"), (9, "d"), (2, "d"), (9, "e"), (None, "b")]
+    spark.createDataFrame([(i, texts[k], k, "web", 0) for i, k in rows], SCHEMA).repartition(3).write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert sorted((r.lang, r.doc_id) for r in kept) == [("a", 7), ("b", None), ("c", 5), ("d", 2), ("e", 9)]
