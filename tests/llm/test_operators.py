@@ -102,6 +102,13 @@ def test_similar_components_near_the_limit(spark):
     assert len({label for _, label in got.values()}) >= 60
 
 
+def test_short_texts_with_one_word_more_always_meet(spark):
+    """Made-up pairs of eight and nine words, of which about one in 1,300 has no equal fragment."""
+    rows = [(2 * k + more, " ".join(f"w{k}x{i}" for i in range(8 + more))) for k in range(15_000) for more in (0, 1)]
+    found = shingle_join.similar_components(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_repeats_are_removed(docs):
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).collect()
     starts = Counter(r.text.encode()[k:k + 400] for r in rows for k in range(len(r.text.encode()) - 399))
