@@ -34,9 +34,11 @@ PLACES = {
     "salary": ("icon-salary",),
     "experience": ("icon-suitcase",),
     "published": ("time", "age"),
-    "description": ("description", "section"),
+    "description": ("long description", "long section", "description", "section"),
     "body_text": ("page",),
 }
+#: A shorter text may be only a heading, and counts where the page has no longer one.
+LONG = {"description": 50, "section": 200}
 LINE_TAGS = {"br", "dd", "div", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "header", "li", "main", "ol", "p", "section", "table", "tr", "ul"}
 UNSEEN_TAGS = {"script", "style", "noscript", "template"}
 SIMILAR_OFFERS = "Offres similaires"
@@ -67,6 +69,8 @@ class PageReader(HTMLParser):
                 text = clean_lines("".join(self.parts[self.begun.pop(place):]))
                 if text and not (place == "section" and text.startswith(SIMILAR_OFFERS)):
                     self.found.setdefault(place, text)
+                    if len(text) > LONG.get(place, len(text)):
+                        self.found.setdefault(f"long {place}", text)
 
     def end_item(self) -> None:
         self.end(*[place for place in self.begun if place.startswith("icon-")])

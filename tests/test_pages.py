@@ -63,6 +63,13 @@ def test_descriptions_and_experience(postings):
     assert postings["null"].description == SENTINELS["description"]
 
 
+def test_short_description_does_not_hide_the_text(spark):
+    text = "Vous rejoignez une équipe de six personnes. " * 6
+    html = page(body="Le poste").replace("<section><h2>Offres", f"<section><p>{text}</p></section><section><h2>Offres")
+    rows = spark.createDataFrame([(1, SITE + "dev_lyon", FETCHED, html)], "fetch_id bigint, url string, fetched_at timestamp_ntz, html string")
+    assert extract_postings(rows).first().description == text.strip()
+
+
 def test_crossed_tags_keep_fields_apart():
     found = read_page('<body><h1>A<ul><li><i class="icon-location"></i>Paris<li><i class="icon-contract">CDI</h1></ul><p>x')
     assert (found["location"], found["contract_type"]) == ("Paris", "CDI")
