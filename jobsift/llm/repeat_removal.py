@@ -4,8 +4,8 @@ Every window of ``length`` bytes picks an anchor: the stretch of ANCHOR bytes
 inside it with the smallest hash. Equal windows pick equal anchors, so repeats
 are found by anchors alone, whatever documents they are in. An anchor whose
 whole surroundings recur is settled by a hash. For the others, the surroundings
-of equal anchors are lined up and indexed by a run-compressed Burrows-Wheeler
-transform, built a column at a time from the right. Within a run of equal bytes,
+of equal anchors are lined up and sorted a column at a time from the right, as in
+building a Burrows-Wheeler transform, of which nothing is stored. Within a run of equal bytes,
 neighbours stay neighbours and their match grows by one; only at run ends is a
 match length worked out anew. Passages whose match reaches ``length`` are marked.
 """
