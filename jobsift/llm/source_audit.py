@@ -68,7 +68,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     once = by_source.groupBy("lang", "key").agg(F.min("row").alias("row"), F.collect_list(F.struct("source", "copies")).alias("held"))
     texts = rows.select("row", "text").join(once.select("row", "lang", "held").hint("shuffle_hash"), "row").drop("row")
     found = texts.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, n_docs bigint")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # Tasks have added up their own counts, so a common term has few rows. All of its sources go to one task, which can then tell how common it is.
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def _share(n: str, total: str) -> Column:
@@ -90,10 +91,10 @@ def divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> DataFram
     ``least_docs`` documents of the language are not kept. Equal values rank by item.
     """
     shared_dir(docs.sparkSession)
-    counts = term_counts(docs).checkpoint()
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("of_lang"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= least_docs).drop("n_docs")
-    used = counts.drop("n_docs").join(kept, ["lang", "term"])
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("of_lang").alias("lang_total"))
+    of_term = Window.partitionBy("lang", "term")
+    used = term_counts(docs).withColumns({"of_lang": F.sum("n").over(of_term), "in_docs": F.sum("n_docs").over(of_term)})
+    used = used.where(F.col("in_docs") >= least_docs).select("lang", "source", "term", "n", "of_lang").checkpoint()
+    langs = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
               .join(langs, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0, ["terms", "lang_total", "total"])
