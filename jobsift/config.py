@@ -6,6 +6,8 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -87,3 +89,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes the shuffle files of a query as soon as the query's result is stored.
+
+    For jobs of many steps that each store a small result: their shuffle files
+    would otherwise stay on disk until the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
