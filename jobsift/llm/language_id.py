@@ -29,6 +29,7 @@ EMBEDDING = 8
 #: Letters a-z and A-Z, and all bytes of non-ASCII characters.
 LETTERS = np.array([c >= 0x80 or chr(c).isalpha() for c in range(256)])
 UNDETERMINED = "und"
+LOTS = 1 << 20  # parts that texts are dealt into to find a sample
 
 
 class Network(NamedTuple):
@@ -133,7 +134,11 @@ def fit(labelled: DataFrame, per_language: int = 2500) -> Network:
     place = F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - WINDOW, F.lit(1)))
     rows = labelled.where("lang is not null and text rlike '[^\\\\x00-\\\\x40]'").select(
         "lang", F.substring(F.col("text"), (place + 1).cast("int"), F.lit(WINDOW)).alias("text"), F.xxhash64("text", F.lit(1)).alias("_order"))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text")))
+    # Texts are dealt into lots, and only as many lots of a language are ranked as hold twice the texts wanted.
+    lots = F.ceil(F.lit(2.0 * LOTS * per_language) / F.count("*")).alias("_lots")
+    sizes = labelled.where("lang is not null").groupBy("lang").agg(lots)
+    chosen = rows.withColumn("_lot", F.pmod("_order", F.lit(LOTS))).join(sizes, "lang").where("_lot < _lots")
+    ranked = chosen.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_lot", "_order", "text")))
     sample = sorted(tuple(r) for r in ranked.where(F.col("_rank") <= per_language).select("_order", "lang", "text").collect())
     if not sample:
         return Network([], [], *[np.zeros(0, np.float32)] * 3)

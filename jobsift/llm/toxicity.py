@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from jobsift.config import table_path
 from jobsift.llm.blocks import schema_with, text_blocks, with_columns, words
-from jobsift.llm.language_id import held_out
+from jobsift.llm.language_id import LOTS, held_out
 
 PREFIXES = (4, 5)
+UNKNOWN = math.log(0.01 / 0.99)  # for all texts if there is nothing to learn from
 #: Terms for groups of people. Terms of one line can stand for each other.
 IDENTITY_TERMS = [line.encode().split() for line in """
 women men girls boys
@@ -66,8 +67,11 @@ def train(texts: list[bytes], toxic: list[int], fairness: float = 1.0, decay: fl
 
     Words enter if their presence departs from the base rate by more than four
     standard deviations, so that long neutral texts do not add up noise.
-    Identity terms always enter; only training decides on their weight.
+    Identity terms always enter; only training decides on their weight. Without
+    texts, every score is 0.01.
     """
+    if not texts:
+        return Classifier({}, UNKNOWN)
     bags = [set(words(t)) for t in texts]
     y = np.array(toxic, np.float64)
     rate = (y.sum() + 1) / (len(y) + 2)
@@ -106,15 +110,20 @@ def train(texts: list[bytes], toxic: list[int], fairness: float = 1.0, decay: fl
     return Classifier(dict(zip(chosen, w.tolist())), float(bias))
 
 
-def fit(labelled: DataFrame, max_texts: int = 6000, max_chars: int = 50_000) -> Classifier:
-    """Trains on (text, toxic) rows: up to ``max_texts`` of them, in a repeatable random order.
+def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 6000, max_chars: int = 50_000) -> Classifier:
+    """Trains on the texts of up to ``max_texts`` rows of ``labels``, in a repeatable random order of doc_id.
 
-    Rows without text or label, and those longer than ``max_chars``, are not
-    used for training. Without rows, every text gets the same low score.
+    Rows are chosen from ``labels`` alone, so only the texts of chosen documents are
+    moved. Those without text or label, and texts longer than ``max_chars``, are not
+    used. Without any, every text gets the same low score.
     """
-    rows = (labelled.where((F.char_length("text") <= max_chars) & F.col("toxic").isNotNull())
-            .select(F.xxhash64("text").alias("_order"), "text", F.col("toxic").cast("int").alias("toxic"))
-            .orderBy("_order", "text", "toxic").limit(max_texts).collect())
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("_order"))
+    # As many lots of labels as hold about twice the rows wanted, so no task sends more than its part of them.
+    lots = math.ceil(2 * LOTS * max_texts / max(1, known.count()))
+    chosen = known.where(F.pmod("_order", F.lit(LOTS)) < lots).orderBy("_order", "toxic").limit(max_texts)
+    rows = (docs.where(F.char_length("text") <= max_chars).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("_order", "text", "toxic").collect())
+    rows.sort()
     return train([r["text"].encode() for r in rows], [r["toxic"] for r in rows])
 
 
@@ -131,6 +140,6 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: a toxicity score, learned from the labelled documents that are not held out."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    classifier = fit(docs.join(labels.where(~held_out(4, 2)), "doc_id"))
+    classifier = fit(docs, labels.where(~held_out(4, 2)))
     return score_toxicity(docs, classifier).select(
         "doc_id", held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
