@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.config import new_run_dir, shared_dir
+from jobsift.config import new_run_dir, shared_dir, shuffles_freed
 from jobsift.llm.components import components
 
 #: Frequent function words of English, French, German and Spanish.
@@ -114,8 +114,8 @@ def _by_size(rows: DataFrame, percent: int) -> DataFrame:
         "sig", "part", (F.col("further") == 0).alias("own"), "doc")
 
 
-def near_copies(docs: DataFrame, percent: int = 50) -> DataFrame:
-    """(doc_id, class_id) of each row of ``docs``, which has ``signatures``.
+def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """(doc_id, class_id) of each row of ``docs``, which has ``signatures``. ``docs`` is read several times, so store it first.
 
     Rows are linked if their signature sets are alike by ``percent`` (Jaccard), and
     a class holds all that links lead to. ``class_id`` is its smallest doc_id, or
@@ -125,24 +125,28 @@ def near_copies(docs: DataFrame, percent: int = 50) -> DataFrame:
     That joins most copies of one text, and only pairs from different classes are
     compared after it, so a text with many copies needs no comparison of them all.
     """
-    shared_dir(docs.sparkSession)
-    signed = docs.select("doc_id", "signatures", F.xxhash64("signatures").alias("node")).checkpoint()
-    sets = signed.select("node", "signatures").dropDuplicates(["node"]).checkpoint()
-    path = new_run_dir(docs.sparkSession, "signatures")
-    _first_signatures(sets, percent).write.parquet(path)
-    rows = _by_size(docs.sparkSession.read.parquet(path), percent)
-
-    pivot = rows.withColumn("pivot", F.min("doc").over(Window.partitionBy("sig", "part")))
-    pairs = pivot.where(_can_be_similar("doc", "pivot", percent)).select(F.col("pivot.node").alias("a"), F.col("doc.node").alias("b")).where("a <> b")
-    links = _similar(pairs.distinct(), sets, percent).checkpoint()
-
-    found = components(links).withColumnRenamed("node", "of")
-    labelled = rows.join(found, F.col("doc.node") == F.col("of"), "left").withColumn("label", F.coalesce("label", "doc.node"))
-    groups = labelled.groupBy("sig", "part", "label").agg(F.collect_list(F.struct("own", "doc")).alias("held"))
-    others = groups.select("sig", "part", F.col("label").alias("other"), F.col("held").alias("others"))
-    met = (groups.join(others, ["sig", "part"]).where("label < other").select(F.explode("held").alias("x"), "others")
-           .select("x", F.explode("others").alias("y")).where(F.col("x.own") | F.col("y.own")).where(_can_be_similar("x.doc", "y.doc", percent)))
-    further = _similar(met.select(F.col("x.doc.node").alias("a"), F.col("y.doc.node").alias("b")).distinct(), sets, percent).checkpoint()
-
-    classes = signed.select("doc_id", "node").join(components(links.union(further)), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    return classes.join(classes.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("doc_id", "class_id")
+    spark = docs.sparkSession
+    shared_dir(spark)
+    path = new_run_dir(spark, "signatures")
+    with shuffles_freed(spark):
+        signed = docs.select("doc_id", "signatures", F.xxhash64("signatures").alias("node"))
+        sets = signed.select("node", "signatures").dropDuplicates(["node"]).checkpoint()
+        _first_signatures(sets, percent).write.parquet(f"{path}/first")
+        rows = _by_size(spark.read.parquet(f"{path}/first"), percent)
+
+        pivot = rows.withColumn("pivot", F.min("doc").over(Window.partitionBy("sig", "part")))
+        pairs = pivot.where(_can_be_similar("doc", "pivot", percent)).select(F.col("pivot.node").alias("a"), F.col("doc.node").alias("b")).where("a <> b")
+        links = _similar(pairs.distinct(), sets, percent).checkpoint()
+
+        found = components(links).withColumnRenamed("node", "of")
+        labelled = rows.join(found, F.col("doc.node") == F.col("of"), "left").withColumn("label", F.coalesce("label", "doc.node"))
+        (labelled.groupBy("sig", "part", "label").agg(F.collect_list(F.struct("own", "doc")).alias("held"))
+         .withColumn("labels", F.count("*").over(Window.partitionBy("sig", "part"))).where("labels > 1").drop("labels").write.parquet(f"{path}/classes"))
+        groups = spark.read.parquet(f"{path}/classes")
+        others = groups.select("sig", "part", F.col("label").alias("other"), F.col("held").alias("others"))
+        met = (groups.join(others, ["sig", "part"]).where("label < other").select(F.explode("held").alias("x"), "others")
+               .select("x", F.explode("others").alias("y")).where(F.col("x.own") | F.col("y.own")).where(_can_be_similar("x.doc", "y.doc", percent)))
+        further = _similar(met.select(F.col("x.doc.node").alias("a"), F.col("y.doc.node").alias("b")).distinct(), sets, percent).checkpoint()
+
+        classes = signed.select("doc_id", "node").join(components(links.union(further)), "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+        return classes.join(classes.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("doc_id", "class_id")

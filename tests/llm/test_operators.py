@@ -194,26 +194,27 @@ def test_fingerprints_cover_texts_without_common_words(spark):
     assert other < 0.1 and edited > 0.4 and short < 1
 
 
-def test_near_copies_are_found_wherever_they_are(spark):
+@pytest.mark.parametrize("percent", [50, 80])
+def test_near_copies_are_found_wherever_they_are(spark, percent):
     """Against brute force over made-up signature sets: copies of all degrees, common signatures, equal sets, and odd doc_ids."""
     r = random.Random(6)
     sets = []
     for _ in range(60):
         base = r.sample(range(100_000), r.randint(1, 60)) + r.sample(range(12), 5)
         for _ in range(r.choice([1, 1, 2, 9])):
-            sets.append(sorted({x if r.random() > 0.2 else r.randrange(100_000) for x in base}))
+            sets.append(sorted({x if r.random() > 0.1 else r.randrange(100_000) for x in base}))
     sets += sets[:5]
     r.shuffle(sets)
     label = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if 2 * len({*a} & {*b}) >= len({*a} | {*b}) and label[i] != label[j]:
+            if 100 * len({*a} & {*b}) >= percent * len({*a} | {*b}) and label[i] != label[j]:
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     docs = spark.createDataFrame(list(enumerate(sets)), "doc_id bigint, signatures array<int>")
-    assert {x.doc_id: x.class_id for x in fingerprints.near_copies(docs).collect()} == dict(enumerate(label))
+    assert {x.doc_id: x.class_id for x in fingerprints.near_copies(docs, percent).collect()} == dict(enumerate(label))
     odd = spark.createDataFrame([(None, [1]), (3, [2]), (3, [5]), (None, [5]), (9, [5])], docs.schema)
-    assert sorted(map(str, map(tuple, fingerprints.near_copies(odd).collect()))) == ["(3, 3)", "(3, 3)", "(9, 3)", "(None, 3)", "(None, None)"]
+    assert sorted(map(str, map(tuple, fingerprints.near_copies(odd, percent).collect()))) == ["(3, 3)", "(3, 3)", "(9, 3)", "(None, 3)", "(None, None)"]
 
 
 def test_languages_of_held_out_texts(spark):
@@ -242,6 +243,25 @@ def test_identity_terms_do_not_add_to_toxicity():
     assert fair.score(b"what idiots and fools") > 0.5 > fair.score(b"kind and clever men")
 
 
+def test_toxicity_is_learned_from_labelled_documents(spark):
+    """Made-up insults in labelled texts are found in others; labels without a text, label or document do not count."""
+    r = random.Random(7)
+    plain = [f"w{i}" for i in range(50)]
+    rows = [(i, " ".join(r.choices(plain, k=12) + ["vile", "scum"] * (i % 4 == 0))) for i in range(400)] + [(900, None), (None, "vile")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(201, None), (900, 1), (5000, 1), (None, 0)], "doc_id bigint, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs, labels)).where("doc_id between 200 and 399").collect()
+    assert all((x.toxicity > 0.5) == (x.doc_id % 4 == 0) for x in scored) and len(scored) == 200
+    few = toxicity.fit(docs, labels, max_texts=40)
+    assert few == toxicity.fit(docs.repartition(5), labels.repartition(2), max_texts=40)
+
+
+def test_toxicity_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
+    none = spark.createDataFrame([], "doc_id bigint, toxic int")
+    assert [round(x.toxicity, 6) for x in toxicity.score_toxicity(docs, toxicity.fit(docs, none)).collect()] == [0.01, 0.01]
+
+
 def test_components_of_long_chains_and_rings(spark):
     import random
     from jobsift.llm.components import components
