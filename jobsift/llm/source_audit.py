@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.config import shared_dir, table_path
+from jobsift.config import shared_dir, shuffles_freed, table_path
 from jobsift.llm.blocks import text_blocks
 
 #: Letters and non-ASCII characters make terms (A-Z in lower case); other bytes part them.
@@ -93,7 +93,8 @@ def divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> DataFram
     shared_dir(docs.sparkSession)
     of_term = Window.partitionBy("lang", "term")
     used = term_counts(docs).withColumns({"of_lang": F.sum("n").over(of_term), "in_docs": F.sum("n_docs").over(of_term)})
-    used = used.where(F.col("in_docs") >= least_docs).select("lang", "source", "term", "n", "of_lang").checkpoint()
+    with shuffles_freed(docs.sparkSession):
+        used = used.where(F.col("in_docs") >= least_docs).select("lang", "source", "term", "n", "of_lang").checkpoint()
     langs = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
