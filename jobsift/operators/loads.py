@@ -75,27 +75,36 @@ def last_per_url(batch: DataFrame, order: Sequence[str] = ("path", "position"))
 UPSERT_COLUMNS = ["title", "company", "location", "contract_type", "description", "source", "scraped_at"]
 
 
-def upsert_postings(jobs: DataFrame, batch: DataFrame, as_of=None,
-                    order: Sequence[str] = ("path", "position")) -> DataFrame:
-    """Upsert postings on ``url``: the batch's last row per URL wins, ids and creation times stay.
+def changed_postings(jobs: DataFrame, batch: DataFrame, as_of=None, order: Sequence[str] = ("path", "position")) -> DataFrame:
+    """The rows that an upsert of ``batch`` on ``url`` changes or adds, as they are after it.
 
     A batch URL already present takes the batch values on the seven loaded
     columns, nulls included. A new URL gets ``max(id)`` + its rank among new
-    URLs in ascending URL order and ``created_at = as_of``. Rows whose URL is
-    absent from the batch, or null, are unchanged.
+    URLs in ascending URL order and ``created_at = as_of``. ``jobs`` is only
+    looked up, never stored or shuffled whole.
     """
-    run_time = as_of_value(as_of)
-    latest = last_per_url(batch, order).select("url", *UPSERT_COLUMNS)
-    batch_urls = latest.select("url")
-    touched = jobs.join(batch_urls, "url", "left_semi")
-    untouched = jobs.join(touched.select("id"), "id", "left_anti")
-    updated = touched.select("id", "url", "created_at").join(latest, "url")
-    new_rows = latest.join(touched.select("url"), "url", "left_anti")
+    latest = last_per_url(batch, order).select("url", *UPSERT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    known = jobs.select("id", "url", "created_at").join(latest.select("url"), "url", "left_semi")
     base = jobs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = number_rows(new_rows, ["url"], name="id", start=int(base) + 1)
-    created = numbered.withColumn("created_at", time_literal(run_time))
-    cols = [f.name for f in schemas.JOBS.fields]
-    return untouched.select(*cols).unionByName(updated.select(*cols)).unionByName(created.select(*cols))
+    numbered = number_rows(latest.join(known.select("url"), "url", "left_anti"), ["url"], name="id", start=int(base) + 1)
+    created = numbered.withColumn("created_at", time_literal(as_of_value(as_of)))
+    cols = schemas.JOBS.names
+    return known.join(latest, "url").select(*cols).unionByName(created.select(*cols))
+
+
+def upsert_postings(jobs: DataFrame, batch: DataFrame, as_of=None,
+                    order: Sequence[str] = ("path", "position")) -> DataFrame:
+    """Upsert postings on ``url``: the batch's last row per URL wins, ids and creation times stay.
+
+    Rows whose URL is absent from the batch, or null, are unchanged; see
+    :func:`changed_postings` for the others.
+    """
+    return replace_rows(jobs, changed_postings(jobs, batch, as_of, order))
+
+
+def replace_rows(table: DataFrame, changed: DataFrame, key: str = "id") -> DataFrame:
+    """``table`` with the rows of ``changed`` in place of those with the same key."""
+    return table.join(changed.select(key), key, "left_anti").select(*changed.columns).unionByName(changed)
 
 
 def merge_skills(skills: DataFrame, names: DataFrame, as_of=None) -> DataFrame:

@@ -35,11 +35,13 @@ def assign_ids(records: DataFrame, order: Sequence[str] = ("path", "position"),
 
 
 def standardise_postings(records: DataFrame, as_of=None, technical: Sequence[str] = vocab.TECH_SKILLS,
-                         languages: Sequence[str] = vocab.LANGUAGES, carry: Sequence[str] = ()) -> DataFrame:
+                         languages: Sequence[str] = vocab.LANGUAGES, carry: Sequence[str] = (),
+                         numbered: bool = True) -> DataFrame:
     """Cleaned, classified postings with skills and 1-based ids in (path, position) order.
 
     Skills come from the raw description; the text columns are cleaned
-    afterwards. One row per record, none dropped.
+    afterwards. One row per record, none dropped. Numbering sorts and stores
+    the rows, so loads that don't use the id leave it out with ``numbered``.
     """
     run_time = as_of_value(as_of)
     staged = records.select(
@@ -54,7 +56,7 @@ def standardise_postings(records: DataFrame, as_of=None, technical: Sequence[str
         dates.parse_scrape_time(F.col("scraped_at"), run_time).alias("scraped_at"),
         vocab.extract_skills(F.col("description"), technical, languages).alias("skills"),
     )
-    return assign_ids(staged)
+    return assign_ids(staged) if numbered else staged
 
 
 def preview_postings(records: DataFrame, n: int = 3, width: int = 200) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift import schemas
 from jobsift.config import as_of_value, new_run_dir
 from jobsift.functions import dates, rules, salary, vocab
 from jobsift.operators import loads, postings
@@ -23,8 +24,8 @@ def _batches(spark, tables_dir) -> DataFrame:
     return board.scrape_batch_postings(inputs.scrape_files(spark, tables_dir))
 
 
-def _standard(spark, tables_dir, as_of=None) -> DataFrame:
-    return postings.standardise_postings(_records(spark, tables_dir), as_of)
+def _standard(spark, tables_dir, as_of=None, numbered=True) -> DataFrame:
+    return postings.standardise_postings(_records(spark, tables_dir), as_of, numbered=numbered)
 
 
 def posting_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,25 +143,26 @@ def json_snapshot_write(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 
 def posting_upsert(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The postings table after upserting the standardised records on URL."""
-    std = _standard(spark, tables_dir, as_of)
-    return loads.upsert_postings(inputs.wh_jobs(spark, tables_dir), std, as_of)
+    """The postings table after upserting the standardised records on URL, written as a new snapshot."""
+    std = _standard(spark, tables_dir, as_of, numbered=False)
+    path = f"{new_run_dir(spark, 'posting-upsert')}/jobs"
+    loads.upsert_postings(inputs.wh_jobs(spark, tables_dir), std, as_of).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schemas.JOBS).parquet(path)
 
 
 def skill_merge(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The skill dimension with the unseen skill names of the records added."""
-    std = _standard(spark, tables_dir, as_of)
+    std = _standard(spark, tables_dir, as_of, numbered=False)
     names = std.select(F.explode("skills").alias("name"))
     return loads.merge_skills(inputs.wh_skills(spark, tables_dir), names, as_of)
 
 
 def job_skill_merge(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The posting-skill bridge with the records' unseen links added."""
-    std = _standard(spark, tables_dir, as_of).persist()
-    jobs = loads.upsert_postings(inputs.wh_jobs(spark, tables_dir), std, as_of).persist()
-    skills = loads.merge_skills(inputs.wh_skills(spark, tables_dir),
-                                std.select(F.explode("skills").alias("name")), as_of).persist()
-    return loads.merge_job_skills(inputs.wh_job_skills(spark, tables_dir), loads.skill_pairs(std), jobs, skills)
+    std = _standard(spark, tables_dir, as_of, numbered=False).persist()
+    changed = loads.changed_postings(inputs.wh_jobs(spark, tables_dir), std, as_of)  # every posting of the batch is in it
+    skills = loads.merge_skills(inputs.wh_skills(spark, tables_dir), std.select(F.explode("skills").alias("name")), as_of)
+    return loads.merge_job_skills(inputs.wh_job_skills(spark, tables_dir), loads.skill_pairs(std), changed, skills)
 
 
 def raw_batch_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

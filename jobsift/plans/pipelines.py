@@ -62,7 +62,7 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
     The standardised batch is persisted so the snapshot, the upsert and the
     two skill merges share one read and one parse of the record files.
     """
-    std = postings.standardise_postings(records, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    std = postings.standardise_postings(records, as_of, numbered=write_snapshot).persist(StorageLevel.MEMORY_AND_DISK)
     out: dict[str, DataFrame] = {}
     if write_snapshot:
         out["snapshot"] = loads.write_json_snapshot(std.select(*postings.STANDARD_COLUMNS), f"{run_dir}/snapshot")
@@ -78,17 +78,10 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
         out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
         return out[name]
 
-    upserted = loads.upsert_postings(jobs, std, as_of)
-    if write_jobs:
-        # Only the postings of this batch (updated or new) are written; the
-        # table is the previous rows without those ids plus the written delta,
-        # so a load writes batch-sized data whatever the table size.
-        batch_urls = std.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
-        delta = settle("jobs_delta", upserted.join(batch_urls, "url", "left_semi"), True)
-        new_jobs = jobs.join(delta.select("id"), "id", "left_anti").unionByName(delta.select(*jobs.columns))
-        out["jobs"] = new_jobs
-    else:
-        new_jobs = settle("jobs", upserted, False)
+    # Only the postings of this batch (updated or new) are written, so a load
+    # writes batch-sized data whatever the table size.
+    changed = settle("jobs_delta", loads.changed_postings(jobs, std, as_of), write_jobs)
+    out["jobs"] = loads.replace_rows(jobs, changed)
     # Skills and links are append-only: only the new rows are written, and
     # each table is the previous rows plus the written additions.
     names = std.select(F.explode("skills").alias("name"))
@@ -100,10 +93,10 @@ def load_postings(records: DataFrame, jobs: DataFrame, skills: DataFrame, bridge
         new_skills = settle("skills", loads.merge_skills(skills, names, as_of), False)
     if write_links:
         links_added = settle("job_skills_added",
-                             loads.new_job_skill_links(bridge, loads.skill_pairs(std), new_jobs, new_skills), True)
+                             loads.new_job_skill_links(bridge, loads.skill_pairs(std), changed, new_skills), True)
         out["job_skills"] = bridge.select("job_id", "skill_id").unionByName(links_added)
     else:
-        settle("job_skills", loads.merge_job_skills(bridge, loads.skill_pairs(std), new_jobs, new_skills), False)
+        settle("job_skills", loads.merge_job_skills(bridge, loads.skill_pairs(std), changed, new_skills), False)
     return out
 
 
@@ -190,7 +183,7 @@ def all_sources_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offer_skills_long(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Skills per posting across API offers and board postings, one row per (posting, source, skill)."""
     enriched = offers.enrich_offers(offers.dedupe_offers(api.offer_rows(inputs.api_files(spark, tables_dir))), as_of)
-    std = postings.standardise_postings(board.posting_records(inputs.scrape_files(spark, tables_dir)), as_of)
+    std = postings.standardise_postings(board.posting_records(inputs.scrape_files(spark, tables_dir)), as_of, numbered=False)
     return loads.offer_skills_long(enriched, std, as_of)
 
 

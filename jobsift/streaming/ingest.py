@@ -161,24 +161,19 @@ def posting_upsert_handler(base: dict[str, DataFrame], out_root: str, as_of=None
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = board.posting_records(batch, carry=("modified_at",))
-        std = postings.standardise_postings(records, as_of, carry=("modified_at",)).persist()
+        std = postings.standardise_postings(records, as_of, carry=("modified_at",), numbered=False).persist()
         cur = current_tables(spark, base, out_root, before=batch_id)
-        cur["jobs"] = cur["jobs"].persist()
-        jobs = loads.upsert_postings(cur["jobs"], std, as_of, order=("modified_at", "path", "position")).persist()
-        new_skills = loads.new_skill_rows(cur["skills"], std.select(F.explode("skills").alias("name")), as_of)
-        new_skills = new_skills.persist()
-        skills = cur["skills"].unionByName(new_skills)
-        new_links = loads.new_job_skill_links(cur["job_skills"], loads.skill_pairs(std), jobs, skills)
-        batch_urls = std.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
-        changed_jobs = jobs.join(batch_urls, "url", "left_semi").withColumn("_batch", F.lit(batch_id))
+        changed = loads.changed_postings(cur["jobs"], std, as_of, order=("modified_at", "path", "position")).persist()
+        new_skills = loads.new_skill_rows(cur["skills"], std.select(F.explode("skills").alias("name")), as_of).persist()
+        new_links = loads.new_job_skill_links(cur["job_skills"], loads.skill_pairs(std), changed, cur["skills"].unionByName(new_skills))
         target = f"{out_root}/batch={batch_id}"
         # The three deltas of one batch count as committed only once its
         # _SUCCESS marker exists; a replay overwrites them.
-        changed_jobs.write.mode("overwrite").parquet(f"{target}/jobs")
+        changed.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{target}/jobs")
         new_skills.write.mode("overwrite").parquet(f"{target}/skills")
         new_links.write.mode("overwrite").parquet(f"{target}/job_skills")
         _mark_done(spark, target)
-        for df in (std, jobs, new_skills, cur["jobs"]):
+        for df in (std, changed, new_skills):
             df.unpersist()
 
     return handle
