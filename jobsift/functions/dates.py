@@ -84,6 +84,11 @@ def offer_iso_day(text: Column) -> Column:
     return F.when(valid, F.substring(text, 1, 10))
 
 
+def offer_time(text: Column) -> Column:
+    """An ISO-8601 offer time without its ``Z``; any other text gives null."""
+    return F.when(offer_iso_day(text).isNotNull(), F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz"))
+
+
 def iso_time_order(text: Column) -> Column:
     """An ISO-8601 time as a sortable timestamp (offsets applied); unreadable gives null."""
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp"))
@@ -105,8 +110,9 @@ def resolve_publication_date(text: Column, as_of: _dt.datetime | Column) -> Colu
     n = F.regexp_extract(low, _RELATIVE, 1).try_cast("int")
     unit = F.regexp_extract(low, _RELATIVE, 2)
     per_unit = F.create_map(*[x for k, v in _UNIT_DAYS.items() for x in (F.lit(k), F.lit(v))])[unit]
-    days = F.when(n < 3000, n * per_unit)  # more is no date
     base = as_of if isinstance(as_of, Column) else time_literal(as_of)
+    days = n.cast("bigint") * per_unit
+    days = F.when(days <= F.date_diff(base, F.lit("0001-01-01").cast("date")), days.cast("int"))  # no dates before year 1
     when_ts = base.cast("timestamp_ntz") - F.make_dt_interval(days)
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(~low.contains("il y a"), text)

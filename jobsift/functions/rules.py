@@ -41,11 +41,11 @@ POSTING_CONTRACT_RULES: list[Rule] = [
 PAGE_CONTRACT_RULES: list[Rule] = [
     (["cdi", "permanent", "indéterminé", "indetermine", "indefinite"], "CDI"),
     (["cdd", "fixed", "déterminé", "determine", "temporary"], "CDD"),
-    (["stage", "intern", "internship"], "Stage"),
+    (["stage", "intern"], "Stage"),
     (["freelance", "indépendant", "independant", "contractor"], "Freelance"),
     (["alternance", "apprentissage", "apprenticeship", "alternating"], "Alternance"),
     (["temps partiel", "part time", "part-time"], "Temps partiel"),
-    (["vdi", "vendeur", "indépendant"], "VDI"),
+    (["vdi", "vendeur"], "VDI"),
 ]
 
 # Seniority of an API offer from its raw description (lower-cased text).

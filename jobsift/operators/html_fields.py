@@ -152,3 +152,54 @@ def extract_raw_fields(pages: DataFrame) -> DataFrame:
     fields = ", ".join(f"{field} string" for field in PLACES)
     return (pages.selectExpr("cast(fetch_id as bigint) fetch_id", "url", "cast(fetched_at as timestamp_ntz) fetched_at", "html")
             .mapInArrow(_read_batches, f"fetch_id bigint, url string, fetched_at timestamp_ntz, {fields}"))
+
+
+#: Elements that never have content, so no end tag closes them.
+EMPTY_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+
+class PaginationReader(HTMLParser):
+    """Collects the text of links inside elements whose class names a pagination, at any depth."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open: list[str] = []  # from the outermost pagination element on
+        self.labels: list[str] = []
+        self.in_link = False
+
+    def handle_starttag(self, tag, attrs):
+        named = any(name == "class" and "pagination" in (value or "").lower() for name, value in attrs)
+        if tag not in EMPTY_TAGS and (self.open or named):
+            self.open.append(tag)
+        if tag == "a":
+            self.in_link = bool(self.open)
+            if self.in_link:
+                self.labels.append("")
+
+    def handle_endtag(self, tag):
+        if tag == "a":
+            self.in_link = False
+        if tag in self.open:
+            while self.open.pop() != tag:
+                pass
+
+    def handle_data(self, data):
+        if self.in_link:
+            self.labels[-1] += data
+
+
+def _read_pagination(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels = []
+        for html in batch.column("html").to_pylist():
+            reader = PaginationReader()
+            reader.feed(html or "")
+            reader.close()
+            labels.append([label.strip() for label in reader.labels])
+        yield pa.RecordBatch.from_arrays([batch.column("fetch_id"), pa.array(labels, pa.list_(pa.string()))], ["fetch_id", "labels"])
+
+
+def pagination_labels(pages: DataFrame) -> DataFrame:
+    """(fetch_id, labels): the trimmed texts of the pagination links of each page, in page order."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return pages.selectExpr("cast(fetch_id as bigint) fetch_id", "html").mapInArrow(_read_pagination, "fetch_id bigint, labels array<string>")

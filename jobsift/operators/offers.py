@@ -70,7 +70,7 @@ def offer_history(offers: DataFrame) -> DataFrame:
     Unreadable update times are null and come first.
     """
     valid = offers.where(F.col("id").isNotNull() & (F.col("id") != ""))
-    states = valid.groupBy("id", dates.iso_time_order(F.col("dateActualisation")).cast("timestamp_ntz").alias("valid_from")).agg(
+    states = valid.groupBy("id", dates.offer_time(F.col("dateActualisation")).alias("valid_from")).agg(
         F.max_by(F.struct(*TRACKED_FIELDS), F.struct(*[c.alias(f"k{i}") for i, c in enumerate(page_order())])).alias("now"))
     w = Window.partitionBy("id").orderBy("valid_from")
     changes = F.array_compact(F.array(*[

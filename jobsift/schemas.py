@@ -14,12 +14,12 @@ def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 CORRUPT = "_corrupt_record"
 
 # One API offer. Every field is read as text: a nested object keeps its raw
-# JSON and is picked apart afterwards, so one offer with an odd shape (say
-# ``salaire`` as text in one file and an object in another) cannot make the
-# whole page unreadable.
+# JSON and is picked apart afterwards, so one offer with an odd shape cannot
+# make the whole page unreadable. ``salaire`` is text in some files and an
+# object in others, so it keeps its JSON type.
 API_OFFER = struct(
     ("id", S), ("intitule", S), ("description", S), ("dateCreation", S), ("dateActualisation", S),
-    ("typeContrat", S), ("typeContratLibelle", S), ("experienceLibelle", S), ("salaire", S),
+    ("typeContrat", S), ("typeContratLibelle", S), ("experienceLibelle", S), ("salaire", T.VariantType()),
     ("entreprise", S), ("lieuTravail", S), ("origineOffre", S), ("competences", S),
 )
 COMPETENCES = T.ArrayType(struct(("libelle", S)))

@@ -40,9 +40,9 @@ def parse_pages(files: DataFrame) -> DataFrame:
 
 
 def salaire_label(raw: Column) -> Column:
-    """``salaire`` text itself, or the ``libelle`` of a ``salaire`` object."""
-    is_object = raw.startswith("{") & F.json_object_keys(raw).isNotNull()
-    return F.when(is_object, F.get_json_object(raw, "$.libelle")).otherwise(raw)
+    """``salaire`` itself if it is text, or the ``libelle`` of a ``salaire`` object; else null."""
+    kind = F.schema_of_variant(raw)
+    return F.when(kind == "STRING", F.try_variant_get(raw, "$", "string")).when(kind.startswith("OBJECT"), F.try_variant_get(raw, "$.libelle", "string"))
 
 
 def offer_rows(files: DataFrame, carry: tuple[str, ...] = (), observation=None) -> DataFrame:

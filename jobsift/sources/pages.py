@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import py_strip, py_title
+from jobsift.functions.text import py_title
+from jobsift.operators.html_fields import pagination_labels
 
 A_TAG = r"(?is)<a\b[^>]*>"
-HREF = r"""(?is)\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+HREF = r"""(?is)(?<=\s)href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -57,21 +58,12 @@ def harvest_links(pages: DataFrame) -> DataFrame:
     return wanted.select("fetch_id", F.substring_index(absolute, "?", 1).alias("url")).distinct()
 
 
-PAGINATION = r"""(?is)<([a-z][a-z0-9]*)\b[^>]*\bclass\s*=\s*["'][^"']*pagination[^"']*["'][^>]*>(.*?)(?:</\1\s*>|$)"""
-A_TEXT = r"(?is)<a\b[^>]*>(.*?)(?:</a\s*>|$)"
-
-
 def count_result_pages(pages: DataFrame, max_pages: int = 10) -> DataFrame:
     """Pages to crawl per search page: the largest numeric pagination label, capped at ``max_pages``."""
-    search = pages.where(F.col("url").contains("/jobs?"))
-    blocks = F.regexp_extract_all(F.col("html"), F.lit(PAGINATION), 2)
-    inner = F.array_join(blocks, " ")
-    labels = F.transform(F.regexp_extract_all(inner, F.lit(A_TEXT), 1),
-                         lambda t: py_strip(F.regexp_replace(t, r"(?s)<[^>]*>", "")))
-    numbers = F.transform(F.filter(labels, lambda t: t.rlike(r"^[0-9]+$")), lambda t: t.try_cast("int"))
-    top = F.array_max(numbers)
-    n = F.when(top.isNull(), F.lit(max_pages)).otherwise(F.least(top, F.lit(max_pages)))
-    return search.select("fetch_id", n.cast("int").alias("n_pages"))
+    labelled = pagination_labels(pages.where(F.col("url").contains("/jobs?")))
+    numbers = F.transform(F.filter("labels", lambda t: t.rlike(r"^[0-9]+$")), lambda t: F.coalesce(t.try_cast("int"), F.lit(max_pages)))
+    n = F.coalesce(F.least(F.array_max(numbers), F.lit(max_pages)), F.lit(max_pages))
+    return labelled.select("fetch_id", n.cast("int").alias("n_pages"))
 
 
 def url_path_segments(url: Column) -> Column:
