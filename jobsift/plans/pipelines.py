@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from jobsift.config import as_of_value, new_run_dir
 from jobsift.operators import loads, offers, postings, reports
 from jobsift.plans import inputs
 from jobsift.sources import api, board
+from jobsift.sources.fallback import first_non_empty
 
 log = logging.getLogger(__name__)
+REPORT_ROW = "section string, label string, n bigint, pct double"
 
 
 def load_api_offers(files: DataFrame, target: DataFrame, out_dir: str, start, end, as_of=None,
@@ -197,7 +200,14 @@ def market_report(spark: SparkSession, tables_dir: str, k_skills: int = 20, k_lo
     """
     pws = reports.postings_with_skills(inputs.wh_jobs(spark, tables_dir), inputs.wh_job_skills(spark, tables_dir),
                                        inputs.wh_skills(spark, tables_dir))
-    pws = pws.select("id", "source", "contract_type", "location", "scraped_at", "skills").persist(StorageLevel.MEMORY_AND_DISK)
+    return report_rows(pws, k_skills, k_locations, report_dir, as_of)
+
+
+def report_rows(postings_with_skills: DataFrame, k_skills: int = 20, k_locations: int = 15, report_dir: str | None = None, as_of=None,
+                origin: str = "warehouse") -> DataFrame:
+    """The sections of the market report for any postings with their skills; also written as one JSON document."""
+    spark = postings_with_skills.sparkSession
+    pws = postings_with_skills.select("id", "source", "contract_type", "location", "scraped_at", "skills").persist(StorageLevel.MEMORY_AND_DISK)
     totals = reports.skill_totals(pws)
     summary_counts = pws.agg(F.count(F.lit(1)).alias("total_jobs"),
                              F.count_distinct("source").alias("unique_sources"))
@@ -207,8 +217,7 @@ def market_report(spark: SparkSession, tables_dir: str, k_skills: int = 20, k_lo
                     ("summary", "unique_sources", int(s["unique_sources"]), None),
                     ("summary", "unique_skills", int(t["unique_skills"]), None),
                     ("summary", "total_mentions", int(t["total_mentions"]), None)]
-    schema = "section string, label string, n bigint, pct double"
-    parts = [spark.createDataFrame(summary_rows, schema)]
+    parts = [spark.createDataFrame(summary_rows, REPORT_ROW)]
     parts.append(reports.distribution(pws, "contract_type").select(
         F.lit("contract").alias("section"), F.col("contract_type").alias("label"), "n", "pct"))
     parts.append(reports.top_skills(pws, k_skills).select(
@@ -223,7 +232,7 @@ def market_report(spark: SparkSession, tables_dir: str, k_skills: int = 20, k_lo
     result = result.persist()
     span = reports.dataset_summary(pws).first()
     document = {
-        "generated_at": as_of_value(as_of).isoformat(),
+        "generated_at": as_of_value(as_of).isoformat(), "origin": origin,
         "total_jobs": int(span["total_jobs"]), "sources": list(span["sources"]),
         "scraped_at": {"min": _iso(span["min_scraped_at"]), "max": _iso(span["max_scraped_at"])},
         "sections": {},
@@ -233,9 +242,36 @@ def market_report(spark: SparkSession, tables_dir: str, k_skills: int = 20, k_lo
             {"label": row["label"], "n": row["n"], "pct": row["pct"]})
     out_dir = report_dir or new_run_dir(spark, "market-report")
     _write_text(spark, f"{out_dir}/market_report.json", json.dumps(document, ensure_ascii=False, indent=2))
+    pws.unpersist()
     return result
 
 
+def report_from_first_source(warehouse: Callable[[], DataFrame] | None, scrape_files: DataFrame, report_dir: str | None = None, as_of=None) -> DataFrame:
+    """The market report with its ``origin``: the warehouse, else the newest record file in S3, else the newest local one.
+
+    ``warehouse`` gives the warehouse postings with their skills; None, or a
+    failure to read them, means that the warehouse is down. Of a store only its
+    newest file counts: if it can't be read or holds no record, the store is
+    passed over. Without any postings there are no rows.
+    """
+    def newest(store: str) -> Callable[[], DataFrame]:
+        return lambda: postings.standardise_postings(board.latest_record_file(scrape_files.where(F.col("store") == store)), as_of)
+
+    sources = [("warehouse", warehouse)] if warehouse else []
+    origin, found = first_non_empty([*sources, ("s3", newest("s3")), ("local", newest("local"))])
+    if found is None:
+        return scrape_files.sparkSession.createDataFrame([], f"origin string, {REPORT_ROW}")
+    return report_rows(found, report_dir=report_dir, as_of=as_of, origin=origin).select(F.lit(origin).alias("origin"), "*")
+
+
+def fallback_market_report(spark: SparkSession, tables_dir: str, warehouse_available: bool = False, as_of=None) -> DataFrame:
+    """The market report for when the warehouse can't be read."""
+    def warehouse() -> DataFrame:
+        return reports.postings_with_skills(inputs.wh_jobs(spark, tables_dir), inputs.wh_job_skills(spark, tables_dir), inputs.wh_skills(spark, tables_dir))
+
+    return report_from_first_source(warehouse if warehouse_available else None, inputs.scrape_files(spark, tables_dir), as_of=as_of)
+
+
 def _iso(v) -> str | None:
     return v.isoformat() if v is not None else None
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import derive_city
-from jobsift.operators import approx, reports
+from jobsift.operators import approx, families, reports
 from jobsift.plans import inputs
 
 
@@ -84,6 +84,11 @@ def warehouse_postings_read(spark: SparkSession, tables_dir: str, partitions: in
     return read_in_id_ranges(spark, inputs.wh_jobs(spark, tables_dir), "id", partitions)
 
 
+def job_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job family of every warehouse posting, learned from all titles."""
+    return families.job_families(inputs.wh_jobs(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views under
 # their names; each states what the job of the same name returns.
 

@@ -36,19 +36,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Folders ``root/batch=<n>`` (n < ``before``) holding a finished write."""
+    """Folders under ``root`` that hold all finished batches (those before ``before``), oldest first.
+
+    They are ``batch=<n>``, or ``compact=<n>`` in place of batch n and all before it.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
+    found = {"batch": [], "compact": []}
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            if done and (before is None or n < before):
-                out.append((n, st.getPath().toString()))
-    return [path for _, path in sorted(out)]
+        kind, _, number = st.getPath().getName().partition("=")
+        if st.isDirectory() and kind in found and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if before is None or int(number) < before:
+                found[kind].append((int(number), st.getPath().toString()))
+    compact = max(found["compact"], default=None)
+    return [path for _, path in sorted([*([compact] if compact else []), *(b for b in found["batch"] if compact is None or b[0] > compact[0])])]
 
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
@@ -253,3 +255,53 @@ def late_files(spark: SparkSession, out_root: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], LATE)
     return spark.read.schema(LATE).parquet(*[f"{p}/late_files" for p in paths])
+
+
+# Compaction -------------------------------------------------------------------------------------------------
+
+ROWS_PER_FILE = 5_000_000
+
+
+def _compact(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Writes ``tables``, which hold all finished batches, to a ``compact`` folder that takes their place.
+
+    Readers switch to it once it is marked as done. The batches stay where they
+    are, for readers that have begun and for a stream that repeats its last batch.
+    """
+    last = committed_batches(spark, root)[-1].rsplit("/", 1)[-1]
+    if last.startswith("compact="):
+        return
+    target = f"{root}/compact={last.removeprefix('batch=')}"
+    for name, table in tables.items():
+        table.repartition(max(1, -(-table.count() // ROWS_PER_FILE))).write.mode("overwrite").parquet(f"{target}/{name}".rstrip("/"))
+    _mark_done(spark, target)
+
+
+def compact_offers(spark: SparkSession, out_root: str) -> None:
+    """Merges the files of all offer batches so far; the stream goes on from them."""
+    added = read_batches(spark, out_root, schemas.OFFERS)
+    if added is not None:
+        _compact(spark, out_root, {"": added})
+
+
+def compact_daily_counts(spark: SparkSession, out_root: str) -> None:
+    """Merges the partial counts, offer ids and late files of all batches so far, with one row for each day or id."""
+    paths = committed_batches(spark, out_root)
+    if paths:
+        partials, ids, late = (spark.read.schema(schema).parquet(*[f"{p}/{name}" for p in paths])
+                               for name, schema in (("partials", PARTIAL), ("day_ids", DAY_IDS), ("late_files", LATE)))
+        partials = partials.groupBy("day").agg(F.sum("n_files").alias("n_files"), F.sum("n_offers").alias("n_offers"))
+        _compact(spark, out_root, {"partials": partials, "day_ids": ids.distinct(), "late_files": late})
+
+
+def compact_stream_tables(spark: SparkSession, base: DataFrame, offers_root: str, counts_root: str) -> DataFrame:
+    """Compacts the offers and the daily counts; returns their rows and the files that a reader opens before and after."""
+    tables = {"offers": (lambda: ingested_offers(spark, base, offers_root), lambda: compact_offers(spark, offers_root)),
+              "daily_counts": (lambda: daily_counts(spark, counts_root), lambda: compact_daily_counts(spark, counts_root))}
+    rows = []
+    for name, (read, compact) in tables.items():
+        before = len(read().inputFiles())
+        compact()
+        after = read()
+        rows.append((name, after.count(), before, len(after.inputFiles())))
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_files_before bigint, n_files_after bigint")
