@@ -8,13 +8,15 @@ block and not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
@@ -73,6 +75,21 @@ def schema_with(df: DataFrame, ddl: str) -> StructType:
     return StructType([f for f in df.schema.fields if f.name not in added.names] + added.fields)
 
 
+def any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator on (doc_id, text) take further columns of any name: they travel as one struct and come back in place."""
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        others = [c for c in docs.columns if c not in ("doc_id", "text")]
+        if not others:
+            return operator(docs, *args, **kwargs)
+        out = operator(docs.select("doc_id", "text", F.struct(*others).alias("others")), *args, **kwargs)
+        added = [c for c in out.columns if c not in ("doc_id", "text", "others")]
+        kept = [F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns if c not in added]
+        return out.select(*kept, *added)
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit values one to one, so that close inputs give unrelated outputs."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

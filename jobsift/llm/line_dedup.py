@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.config import shared_dir, table_path
-from jobsift.llm.blocks import schema_with, text_blocks, with_columns
+from jobsift.llm.blocks import any_columns, schema_with, text_blocks, with_columns
 
 SPACES = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -165,6 +165,7 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                            n_lines=pa.array(totals, pa.int64()), n_dropped=pa.array(dropped, pa.int64()))
 
 
+@any_columns
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``docs`` with the lines named by :func:`keep_bitmaps` cut from ``text``, and ``n_lines`` and ``n_dropped``.
 

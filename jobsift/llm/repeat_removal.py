@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.config import shared_dir, table_path
-from jobsift.llm.blocks import RangeHash, mix, schema_with, text_blocks, with_columns
+from jobsift.llm.blocks import RangeHash, any_columns, mix, schema_with, text_blocks, with_columns
 
 ANCHOR = 200
 ROWS = 8192  # surroundings indexed together, unless one anchor has more
@@ -157,6 +157,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                            n_spans=pa.array(runs, pa.int64()), kept=pa.array(kept, pa.binary()))
 
 
+@any_columns
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 

@@ -64,6 +64,19 @@ def test_repeated_lines(docs):
         assert got[i] == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_columns_of_any_name_stay(spark):
+    """Made-up rows whose further columns have names that the operators use inside."""
+    names = ["_keep", "doc", "spans", "others", "row_key", "kept"]
+    rows = [(i, "the same long line in every single document here\n" + str(i), *[f"{n}{i}" for n in names]) for i in range(6)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    lines = line_dedup.drop_repeated_lines(table)
+    assert lines.columns == [*table.columns, "n_lines", "n_dropped"]
+    assert sorted(tuple(r)[2:] for r in lines.collect()) == [(*r[2:], 2, int(r[0] < 5)) for r in rows]
+    removed = repeat_removal.remove_repeats(table)  # its own ``kept`` takes the place of the column
+    assert removed.columns == ["doc_id", "text", *names[:-1], "n_bytes", "n_removed", "n_spans", "kept"]
+    assert sorted(tuple(r)[2:7] for r in removed.collect()) == [r[2:7] for r in rows]
+
+
 def brute_components(texts, size, percent):
     sets = {}
     for i, t in texts.items():

@@ -18,3 +18,17 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark, tmp_path):
     spark.createDataFrame([(i, texts[k], k, "web", 0) for i, k in rows], SCHEMA).repartition(3).write.parquet(str(tmp_path / "docs"))
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
     assert sorted((r.lang, r.doc_id) for r in kept) == [("a", 7), ("b", None), ("c", 5), ("d", 2), ("e", 9)]
+
+
+def test_documents_without_text_left_go(spark, tmp_path):
+    """Made-up documents that share one line, or are a benchmark passage and white space."""
+    line = "a line of more than forty characters that all of them hold"
+    rows = [(i, f"{line}\n\t" if i < 5 else f"{line}\nown {i}", "en", "web", 0) for i in range(7)] + [(9, "\n \t\n", "en", "web", 0)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_common_lines(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert {(r.doc_id, r.text, r.n_chars) for r in kept} == {(5, "own 5", 5), (6, f"{line}\nown 6", len(line) + 6)}
+    passage = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, f"{passage}\n\n", "en", "web", 0), (2, f"before {passage} after", "en", "web", 0), (3, "clean", "en", "web", 0)], SCHEMA)
+    left = {r.doc_id: r.text for r in corpus_pipeline.remove_benchmark(spark, docs, str(tmp_path)).collect()}
+    assert left.keys() == {2, 3} and left[3] == "clean" and "w5" not in left[2] and left[2].startswith("before")
