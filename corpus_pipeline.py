@@ -38,7 +38,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines found in five or more documents from all but one; documents with nothing else go."""
-    return _with_text_of(drop_repeated_lines(docs)).where(F.trim("text") != "")
+    return _with_text_of(drop_repeated_lines(docs)).where(F.col("text").rlike(r"\S"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of the benchmark out of the texts."""
-    return _with_text_of(cut_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))).where(F.trim("text") != "")
+    return _with_text_of(cut_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))).where(F.col("text").rlike(r"\S"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
