@@ -15,7 +15,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
 
 def approx_distincts(sources: list[tuple[DataFrame, dict[str, Column]]], exact_below: int = 1000,
-                     rsd: float = 0.02) -> DataFrame:
+                     rsd: float = 0.01) -> DataFrame:
     """Estimated distinct count per measure; measures under ``exact_below`` are counted exactly.
 
     ``sources`` pairs a DataFrame with the measures (name → value column) read
