@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -289,3 +290,21 @@ def test_components_of_long_chains_and_rings(spark):
     expected = {n: label[n] for a, b in edges if a != b for n in (a, b)}
     found = components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert len(found) == len(expected) and {r["node"]: r["label"] for r in found} == expected
+
+
+def test_a_quoted_passage_forms_no_group(spark):
+    """Made-up texts that mostly quote one passage share fragments, but their sketches tell them apart; edited copies stay together."""
+    r = random.Random(9)
+    passage = [f"p{i}" for i in range(400)]
+    texts = [passage + [f"w{k}x{i}" for i in range(250)] for k in range(40)]
+    texts += [[*t[:i], "changed", *t[i + 1:]] for t in texts[:10] for i in r.sample(range(600), 3)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    hashes = [list({hash(tuple(t[i:i + 5])) & 0xFFFFFFFFFFFFFFFF for i in range(len(t) - 4)}) for t in texts]
+    at = [0]
+    for h in hashes:
+        at.append(at[-1] + len(h))
+    sketches = shingle_join.parity_sketches(np.array(sum(hashes, []), np.uint64), np.array(at))
+    label = shingle_join.possible_groups([np.frombuffer(x.as_buffer(), np.uint8) for x in sketches], np.diff(at), 80)
+    expected = [*range(40), *(k for k in range(10) for _ in range(3))]
+    assert [label[k] for k in label.tolist()] == label.tolist() and label.tolist() == expected
+    assert by_id(shingle_join.similar_components(docs), "component_id") == {k: (c,) for k, c in enumerate(expected)}
