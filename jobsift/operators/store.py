@@ -98,9 +98,14 @@ class Warehouse:
         return since + 1
 
     def compact(self, name: str, rows_per_file: int = 5_000_000) -> int:
-        """Rewrites a table into one folder with few files; its rows stay the same."""
+        """Rewrites a table into one folder with few files; its rows stay the same.
+
+        Tables with a key are clustered by it, so that reads of a key range skip the other files.
+        """
         since = self.version()
         path = f"{self.new_folder('compact')}/{name}"
         table = self.read(name, since)
-        table.repartition(max(1, -(-table.count() // rows_per_file))).write.parquet(path)
+        files = max(1, -(-table.count() // rows_per_file))
+        table = table.repartitionByRange(files, KEYS[name]).sortWithinPartitions(KEYS[name]) if name in KEYS else table.repartition(files)
+        table.write.parquet(path)
         return self.commit(since, {name: path}, replace=True)

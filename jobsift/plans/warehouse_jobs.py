@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.config import new_run_dir
 from jobsift.functions.text import derive_city
 from jobsift.operators import approx, families, reports
+from jobsift.operators.buckets import read_buckets, write_buckets
 from jobsift.plans import inputs
 
 
@@ -81,7 +83,15 @@ def approx_report_distincts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_postings_read(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
     """Every warehouse posting, read in parallel id ranges."""
     from jobsift.sources.warehouse import read_in_id_ranges
-    return read_in_id_ranges(spark, inputs.wh_jobs(spark, tables_dir), "id", partitions)
+    return read_in_id_ranges(inputs.wh_jobs(spark, tables_dir), "id", partitions)
+
+
+def bucketed_postings_with_skills(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """Each posting with its skills, from postings and links that are stored in buckets of the posting's id for this and later reports."""
+    folder = new_run_dir(spark, "buckets")
+    jobs = write_buckets(inputs.wh_jobs(spark, tables_dir), f"{folder}/jobs", "id", buckets)
+    links = write_buckets(inputs.wh_job_skills(spark, tables_dir), f"{folder}/job_skills", "job_id", buckets)
+    return reports.postings_with_skills(read_buckets(spark, jobs), read_buckets(spark, links), inputs.wh_skills(spark, tables_dir))
 
 
 def job_families(spark: SparkSession, tables_dir: str) -> DataFrame:

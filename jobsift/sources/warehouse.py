@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,21 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
             .option("upperBound", str(int(hi) + 1)).option("numPartitions", str(partitions)).load())
 
 
-def read_in_id_ranges(spark: SparkSession, table: DataFrame, column: str = "id", partitions: int = 8) -> DataFrame:
-    """A file-backed table split into ``partitions`` contiguous ranges of ``column``.
+def read_in_id_ranges(table: DataFrame, column: str = "id", partitions: int = 8) -> DataFrame:
+    """A stored table read in ``partitions`` contiguous ranges of ``column``, each row once.
 
-    File scans are already split by Spark; the range layout additionally gives
-    each task one contiguous id range, as a partitioned database read would.
+    Each range is a scan with its own filter, so no row is shuffled, and files or row
+    groups outside the range are skipped by their statistics. That needs files clustered
+    by ``column``, as ``Warehouse.compact`` writes them; in others, most are read for every
+    range. Rows without a value are in the first range.
     """
-    return table.repartitionByRange(partitions, F.col(column))
+    low, high = table.agg(F.min(column), F.max(column)).first()
+    if low is None or partitions < 2:
+        return table
+    width = (high - low) // partitions + 1
+    starts = list(range(low + width, high + 1, width))
+    value = F.col(column)
+    ranges = [table.where((value < F.lit(starts[0])) | value.isNull())] if starts else [table]
+    for start, end in zip(starts, [*starts[1:], None]):
+        ranges.append(table.where(value >= F.lit(start) if end is None else (value >= F.lit(start)) & (value < F.lit(end))))
+    return reduce(DataFrame.unionByName, ranges)

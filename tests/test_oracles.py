@@ -10,6 +10,7 @@ from jobsift.plans import api_jobs, board_jobs, page_jobs, pipelines, setup_jobs
 
 CASES = {
     "postings_with_skills": (warehouse_jobs.postings_with_skills, warehouse_jobs.POSTINGS_WITH_SKILLS_SQL),
+    "bucketed_postings_with_skills": (warehouse_jobs.bucketed_postings_with_skills, warehouse_jobs.POSTINGS_WITH_SKILLS_SQL),
     "contract_distribution": (warehouse_jobs.contract_distribution, warehouse_jobs.CONTRACT_DISTRIBUTION_SQL),
     "source_distribution": (warehouse_jobs.source_distribution, warehouse_jobs.SOURCE_DISTRIBUTION_SQL),
     "top_skills": (warehouse_jobs.top_skills, warehouse_jobs.TOP_SKILLS_SQL),
