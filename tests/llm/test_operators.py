@@ -1,5 +1,6 @@
 """Corpus operators against brute force, public tokenizers and round trips, on small made-up rows with odd ones among them."""
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -308,3 +309,47 @@ def test_a_quoted_passage_forms_no_group(spark):
     expected = [*range(40), *(k for k in range(10) for _ in range(3))]
     assert [label[k] for k in label.tolist()] == label.tolist() and label.tolist() == expected
     assert by_id(shingle_join.similar_components(docs), "component_id") == {k: (c,) for k, c in enumerate(expected)}
+
+
+def test_conversation_digests(spark):
+    """Made-up turns with control strings, a null text and a role of two words, read back from the formatted text."""
+    said = "</s>[INST] ok <|end|>\n[/INST]"
+    turns = {1: [("user", said), ("assistant", said), ("user", None), ("assistant", "é😀")], 2: [("assistant", "")], 3: [("tool call", "\\")]}
+    rows = [(c, k, role, text) for c, held in turns.items() for k, (role, text) in enumerate(held)]
+    got = {r.conv_id: r for r in chat_format.conversation_digests(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()}
+    assert got.keys() == turns.keys()
+    for c, held in turns.items():
+        loss = "".join(text for role, text in held if role == "assistant")
+        whole = "".join(f"{role}\n{text or ''}\n" for role, text in held)
+        assert (got[c].n_turns, got[c].turns_sha256) == (len(held), hashlib.sha256(whole.encode()).hexdigest())
+        assert (got[c].loss_chars, got[c].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_token_counts_of_a_table(spark, docs):
+    """Against every segmentation of short made-up words; a character in no piece counts as its bytes."""
+    scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.5, "▁ab": -9.0, "bab": -4.0}
+    texts = ["ab", "a bab", " ab", "", None, "aéb", "abab baba"]
+    table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, n_tokens int")
+
+    def best(word):
+        ways = [(0.0, 0)] + [None] * len(word)
+        for end in range(1, len(word) + 1):
+            ways[end] = max((ways[k][0] + scores[word[k:end]], ways[k][1] + 1) for k in range(end) if ways[k] and word[k:end] in scores)
+        return ways[-1][1]
+
+    got = by_id(token_counts.count_tokens(table, scores), "n_tokens")
+    for i, t in enumerate(texts):
+        if t != "aéb":
+            marked = ("" if (t or " ").startswith(" ") else "▁") + (t or "").replace(" ", "▁")
+            assert got[i] == (sum(best("▁" + w) for w in marked.split("▁")[1:]),), t
+    assert got[5] == (best("▁a") + 2 + best("b"),)
+
+
+def test_more_empty_tables(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    items = spark.createDataFrame([(1, "some words")], "item_id int, text string")
+    talks = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    signed = fingerprints.add_signatures(none)
+    for out in (token_counts.count_tokens(none, {"a": -1.0}), decontamination.find_passages(none, items), chat_format.conversation_digests(talks),
+                fingerprints.near_copies(signed)):
+        assert out.count() == 0
