@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -235,13 +235,11 @@ def report_rows(postings_with_skills: DataFrame, k_skills: int = 20, k_locations
         "generated_at": as_of_value(as_of).isoformat(), "origin": origin,
         "total_jobs": int(span["total_jobs"]), "sources": list(span["sources"]),
         "scraped_at": {"min": _iso(span["min_scraped_at"]), "max": _iso(span["max_scraped_at"])},
-        "sections": {},
     }
-    for row in result.collect():
-        document["sections"].setdefault(row["section"], []).append(
-            {"label": row["label"], "n": row["n"], "pct": row["pct"]})
+    sections = ((name, result.where(F.col("section") == name).select("label", "n", "pct").toLocalIterator())
+                for name in ("summary", "contract", "skill", "location", "source"))
     out_dir = report_dir or new_run_dir(spark, "market-report")
-    _write_text(spark, f"{out_dir}/market_report.json", json.dumps(document, ensure_ascii=False, indent=2))
+    _write_text(spark, f"{out_dir}/market_report.json", _report_text(document, sections))
     pws.unpersist()
     return result
 
@@ -276,14 +274,29 @@ def _iso(v) -> str | None:
     return v.isoformat() if v is not None else None
 
 
-def _write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write one small text file through the Hadoop file system of ``path``."""
+def _report_text(document: dict, sections: Iterable[tuple[str, Iterable[Row]]]) -> Iterator[str]:
+    """The JSON text of ``document`` and its sections, row by row, as contract and source labels can be many."""
+    yield json.dumps(document, ensure_ascii=False, indent=2)[:-2] + ',\n  "sections": {'
+    started = False
+    for name, rows in sections:
+        before = (",\n" if started else "\n") + f"    {json.dumps(name)}: [\n"
+        for row in rows:
+            yield before + "      " + json.dumps(row.asDict(), ensure_ascii=False)
+            before, started = ",\n", True
+        if before == ",\n":
+            yield "\n    ]"
+    yield "\n  }\n}"
+
+
+def _write_text(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
+    """Write one text file through the Hadoop file system of ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     stream = fs.create(hpath, False)
     try:
-        stream.write(bytearray(content.encode("utf-8")))
+        for part in parts:
+            stream.write(bytearray(part.encode("utf-8")))
     finally:
         stream.close()
 

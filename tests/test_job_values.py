@@ -117,3 +117,14 @@ def test_market_report(spark, tables, tmp_path):
         ("source", "a", 3, 75.0), ("source", "b", 1, 25.0), ("summary", "total_jobs", 4, None), ("summary", "total_mentions", 3, None),
         ("summary", "unique_skills", 2, None), ("summary", "unique_sources", 2, None)]
     assert [r[1:3] for r in found if r[0] == "location"][:2] == [("Lyon", 2), ("Paris", 1)]
+    document = json.loads((tmp_path / "report" / "market_report.json").read_text())
+    assert document["total_jobs"] == 4 and document["generated_at"] == RUN.isoformat()
+    assert sorted(((name, r["label"], r["n"], r["pct"]) for name, part in document["sections"].items() for r in part), key=repr) == found
+    assert [r["label"] for r in document["sections"]["contract"]] == ["CDI", "CDD"]
+
+
+def test_market_report_without_postings(spark, tmp_path):
+    none = spark.createDataFrame([], "id bigint, source string, contract_type string, location string, scraped_at timestamp_ntz, skills array<string>")
+    assert {r[:3] for r in rows(pipelines.report_rows(none, report_dir=str(tmp_path)))} == {
+        ("summary", label, 0) for label in ("total_jobs", "total_mentions", "unique_skills", "unique_sources")}
+    assert list(json.loads((tmp_path / "market_report.json").read_text())["sections"]) == ["summary"]
