@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small made-up tables with missing labels and ids."""
 
+import sentencepiece
+
 import corpus_pipeline
+from jobsift.llm.piece_encoding import model_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -32,3 +35,15 @@ def test_documents_without_text_left_go(spark, tmp_path):
     docs = spark.createDataFrame([(1, f"{passage}\n\n", "en", "web", 0), (2, f"before {passage} after", "en", "web", 0), (3, "clean", "en", "web", 0)], SCHEMA)
     left = {r.doc_id: r.text for r in corpus_pipeline.remove_benchmark(spark, docs, str(tmp_path)).collect()}
     assert left.keys() == {2, 3} and left[3] == "clean" and "w5" not in left[2] and left[2].startswith("before")
+
+
+def test_tokens_of_each_document(spark):
+    """The ids equal those of the sentencepiece library, with an end id; texts without content have that alone."""
+    texts = {1: "A plain sentence, twice.", 2: None, 3: "", 4: "  two  spaces\n\tand a tab ", 5: "é 漢 😀 </s>", 6: "A plain sentence, twice."}
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in texts.items()] + [(None, "no id", None, None, None)], SCHEMA)
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path())
+    expected = {i: library.encode(t or "", add_eos=True) for i, t in [*texts.items(), (None, "no id")]}
+    found = corpus_pipeline.encode(spark, docs, "").collect()
+    assert len(found) == len(expected) and {r.doc_id: r.token_ids for r in found} == expected
+    assert all(r.n_tokens == len(r.token_ids) for r in found)
+    assert len(expected[2]) == len(expected[3]) == 1
