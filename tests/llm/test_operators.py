@@ -117,6 +117,15 @@ def test_similar_components_near_the_limit(spark):
     assert len({label for _, label in got.values()}) >= 60
 
 
+def test_words_with_the_same_letters_exchanged_are_different(spark):
+    """Made-up Thue-Morse words, whose differences cancel out in sums of powers modulo 2^64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, word), (2, other), (3, word), (4, f"{word} x y {other} x y")]
+    got = by_id(shingle_join.similar_components(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90), "n_shingles", "component_id")
+    assert got == {1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (4, 4)}
+
+
 def test_short_texts_with_one_word_more_always_meet(spark):
     """Made-up pairs of eight and nine words, of which about one in 1,300 has no equal fragment."""
     rows = [(2 * k + more, " ".join(f"w{k}x{i}" for i in range(8 + more))) for k in range(15_000) for more in (0, 1)]
