@@ -2,25 +2,19 @@
 
 Records are linked through link keys (a shared URL, or the same normalised
 company and title). Instead of emitting every pair of records within a key,
-each record is joined to its keys, making a bipartite graph of records and
-keys; components are found by min-label propagation over that graph. Each
-round aggregates labels per key and per record with partial aggregation, so
-a key shared by a large share of all records never sits in one task, and the
-lineage is cut with a reliable checkpoint every few rounds.
+each record is linked to the smallest one that shares the key. Components are
+found over these short edges alone: URLs and names are shuffled once, and
+records that share no key take no part.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.config import shared_dir
+from jobsift.config import new_run_dir, shuffles_freed
 from jobsift.functions.text import collapse_ws
-
-log = logging.getLogger(__name__)
+from jobsift.operators.components import components
 
 
 def normalise(col: Column) -> Column:
@@ -30,57 +24,30 @@ def normalise(col: Column) -> Column:
 
 def link_keys(records: DataFrame) -> DataFrame:
     """(record_key, link) memberships: equal non-null URLs, or equal non-empty company and title."""
-    by_url = records.where(F.col("url").isNotNull()).select(
-        "record_key", F.concat(F.lit("u\u0001"), F.col("url")).alias("link"))
-    company, title = normalise(F.col("company")), normalise(F.col("title"))
-    by_name = records.select("record_key", company.alias("c"), title.alias("t")).where(
-        (F.coalesce(F.col("c"), F.lit("")) != "") & (F.coalesce(F.col("t"), F.lit("")) != ""))
-    by_name = by_name.select("record_key", F.concat(F.lit("n\u0001"), "c", F.lit("\u0001"), "t").alias("link"))
-    return by_url.unionByName(by_name).distinct()
+    named = records.select("record_key", "url", normalise(F.col("company")).alias("c"), normalise(F.col("title")).alias("t"))
+    by_name = F.when((F.col("c") != "") & (F.col("t") != ""), F.concat(F.lit("n\u0001"), "c", F.lit("\u0001"), "t"))
+    links = F.array(F.concat(F.lit("u\u0001"), F.col("url")), by_name)
+    return named.select("record_key", F.explode(links).alias("link")).where(F.col("link").isNotNull())
+
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written as compressed columns and read back; a checkpoint would take several times the space."""
+    path = new_run_dir(df.sparkSession, "components")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def connected_labels(members: DataFrame, checkpoint_every: int = 3, salt: int = 16) -> DataFrame:
-    """(record_key, label): the smallest record key of each record's component.
 
-    Iterates until no label changes; there is no round limit, so the result
-    is exact whatever the component diameter. The join that hands each link's
-    label back to its members is salted: members carry one of ``salt``
-    buckets (a hash of the record key) and each link's label row is copied
-    to every bucket, so a link shared by a large share of all records is
-    spread over ``salt`` tasks.
-    """
-    spark = members.sparkSession
-    shared_dir(spark)
-    labels = members.select("record_key").distinct().withColumn("label", F.col("record_key"))
-    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
-    members = members.withColumn("_salt", F.pmod(F.xxhash64("record_key"), F.lit(salt)).cast("int"))
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    buckets = F.sequence(F.lit(0), F.lit(salt - 1))
-    rounds = 0
-    while True:
-        rounds += 1
-        per_link = members.join(labels, "record_key").groupBy("link").agg(F.min("label").alias("label"))
-        per_link_salted = per_link.withColumn("_salt", F.explode(buckets))
-        reached = (members.join(per_link_salted, ["link", "_salt"])
-                   .groupBy("record_key").agg(F.min("label").alias("reached")))
-        new = (labels.join(reached, "record_key", "left")
-               .select("record_key", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                       (F.col("reached") < F.col("label")).alias("_moved")))
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        moved = new.where("_moved").count()
-        labels.unpersist()
-        labels = new.drop("_moved")
-        if moved == 0:
-            log.info("components converged after %d round(s)", rounds)
-            return labels
+def connected_labels(members: DataFrame) -> DataFrame:
+    """(record_key, label): the smallest record key of its component, for each record that shares a link with another."""
+    with shuffles_freed(members.sparkSession):
+        shared = members.groupBy("link").agg(F.min("record_key").alias("a"), F.max("record_key").alias("last")).where("a < last")
+        edges = members.join(shared, "link").select("a", F.col("record_key").alias("b"))
+        return components(edges, _stored).withColumnRenamed("node", "record_key")
 
 
 def duplicate_clusters(records: DataFrame) -> DataFrame:
     """One row per record: its cluster id (smallest record key) and the cluster size."""
-    members = link_keys(records)
-    labels = connected_labels(members)
-    all_records = records.select("record_key").distinct()
-    assigned = all_records.join(labels, "record_key", "left").select(
-        "record_key", F.coalesce("label", "record_key").alias("cluster_id"))
-    sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return assigned.join(sizes, "cluster_id").select("record_key", "cluster_id", "cluster_size")
+    labels = connected_labels(link_keys(records))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return records.select("record_key").distinct().join(labels.join(sizes, "label"), "record_key", "left").select(
+        "record_key", F.coalesce("label", "record_key").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size"))

@@ -127,3 +127,11 @@ def test_clusters_match_union_find(spark):
     for members in groups.values():
         for m in members:
             assert got[m] == (min(members), len(members))
+
+
+def test_only_records_that_share_a_link_are_labelled(spark):
+    """The rounds that look for clusters need no row for the many records that stand alone."""
+    rows = [("a", "u1", None, None), ("b", "u1", "Acme", "Dev"), ("c", "u2", " acme", "DEV"), ("d", "u3", "Acme", "Data"), ("e", None, "Acme", "")]
+    records = spark.createDataFrame(rows, "record_key string, url string, company string, title string")
+    labels = clusters.connected_labels(clusters.link_keys(records))
+    assert sorted(tuple(r) for r in labels.select("record_key", "label").collect()) == [("a", "a"), ("b", "a"), ("c", "a")]
