@@ -10,6 +10,8 @@ from jobsift.operators.offers import API_SOURCE
 from jobsift.operators.quality import has_text
 
 SALARY = ["min_salary", "max_salary", "salary_periodicity", "currency"]
+#: What :func:`source_records` reads of an enriched offer.
+OFFER_COLUMNS = ["id", "intitule", "entreprise_nom", "lieu_travail_libelle", "url_origine", "typeContrat", "extracted_keywords", *SALARY]
 LABELS = ["title", "company", "location", "url", "contract"]
 
 

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.config import new_run_dir
+from jobsift.config import new_run_dir, shuffles_freed
 from jobsift.operators import curation, offers, quality, reports
 from jobsift.plans import inputs
 from jobsift.plans.setup_jobs import cross_source_duplicates
 from jobsift.sources import api
 
 
+def curated_offers(files: DataFrame) -> DataFrame:
+    """What the curated table needs of each offer; enriched before repeated offers are dropped, so that no description is shuffled."""
+    enriched = offers.enrich_offers(api.offer_rows(files))
+    return offers.dedupe_offers(enriched.select(*curation.OFFER_COLUMNS, "store", "file_name", "position"))
+
+
 def curated_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated table: one row for each real job, written and read back."""
-    enriched = offers.enrich_offers(offers.dedupe_offers(api.offer_rows(inputs.api_files(spark, tables_dir))))
     postings = reports.postings_with_skills(inputs.wh_jobs(spark, tables_dir), inputs.wh_job_skills(spark, tables_dir), inputs.wh_skills(spark, tables_dir))
-    records = curation.source_records(enriched, postings).persist(StorageLevel.MEMORY_AND_DISK)
+    records = curation.source_records(curated_offers(inputs.api_files(spark, tables_dir)), postings).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{new_run_dir(spark, 'curated')}/jobs"
-    curation.merge_clusters(records, cross_source_duplicates(spark, tables_dir).select("record_key", "cluster_id")).write.parquet(path)
+    clusters = cross_source_duplicates(spark, tables_dir).select("record_key", "cluster_id")
+    with shuffles_freed(spark):
+        curation.merge_clusters(records, clusters).write.parquet(path)
     records.unpersist()
     return spark.read.parquet(path)
 

@@ -6,7 +6,7 @@ import json
 from jobsift import schemas
 from jobsift.config import new_run_dir
 from jobsift.operators import curation, quality
-from jobsift.plans import pipelines
+from jobsift.plans import curated_jobs, pipelines
 
 T = dt.datetime(2025, 3, 1)
 
@@ -77,3 +77,12 @@ def test_report_from_the_first_source_that_works(spark):
         raise ConnectionError("made up for the test")
 
     assert report(s3, warehouse)[0] == {"warehouse"} and report(s3, down)[0] == {"s3"}
+
+
+def test_curated_offers_leave_descriptions_behind(spark):
+    """Made-up offers: the first file's version counts, and only its keywords stay of the description."""
+    rows = [("p1", "s3", "b", T, json.dumps({"resultats": [{"id": "1", "intitule": "late", "description": "Java"}]})),
+            ("p2", "s3", "a", T, json.dumps({"resultats": [{"id": "1", "intitule": "early", "description": "Python"}, {"id": ""}]}))]
+    got = curated_jobs.curated_offers(spark.createDataFrame(rows, schemas.API_FILES))
+    assert [(r.id, r.intitule, r.extracted_keywords) for r in got.collect()] == [("1", "early", ["python"])]
+    assert not {"description", "description_clean"} & set(got.columns)
