@@ -362,3 +362,18 @@ def test_more_empty_tables(spark):
     for out in (token_counts.count_tokens(none, {"a": -1.0}), decontamination.find_passages(none, items), chat_format.conversation_digests(talks),
                 fingerprints.near_copies(signed)):
         assert out.count() == 0
+
+
+def test_texts_of_a_large_batch_are_hashed_in_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from jobsift.llm.shingle_join import _summaries
+    text = " ".join(f"w{i * 7919 % 100003}" for i in range(500))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2000)), "text": [f"{i} {text}" for i in range(2000)]})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in _summaries(5, 0.8)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 2000 and peak < 64 << 20
