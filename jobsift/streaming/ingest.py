@@ -15,7 +15,7 @@ and a restart resumes after the last committed batch.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +110,8 @@ TABLE_SCHEMAS = {"jobs": schemas.JOBS, "skills": schemas.SKILLS, "job_skills": s
 
 
 def current_tables(spark: SparkSession, base: dict[str, DataFrame], out_root: str,
-                   before: int | None = None) -> dict[str, DataFrame]:
-    """The posting tables as of the committed batches before ``before``.
+                   before: int | None = None, job_columns: Sequence[str] = schemas.JOBS.names) -> dict[str, DataFrame]:
+    """The posting tables as of the committed batches before ``before``; postings with ``job_columns`` (id among them) alone.
 
     Batches store deltas only: the posting rows they changed or added, and
     the skills and links they added. Postings are the base rows whose id no
@@ -119,11 +119,11 @@ def current_tables(spark: SparkSession, base: dict[str, DataFrame], out_root: st
     and links are append-only unions.
     """
     paths = committed_batches(spark, out_root, before)
+    cols = list(job_columns)
     if not paths:
         return dict(base)
     versioned = T.StructType(schemas.JOBS.fields + [T.StructField("_batch", T.IntegerType())])
     deltas = spark.read.schema(versioned).parquet(*[f"{p}/jobs" for p in paths])
-    cols = [f.name for f in schemas.JOBS.fields]
     # Only the deltas are aggregated (delta-sized); the base table is never
     # shuffled: it drops the ids the deltas replaced with an anti-join whose
     # small side Spark can broadcast.
@@ -164,7 +164,8 @@ def posting_upsert_handler(base: dict[str, DataFrame], out_root: str, as_of=None
         spark = batch.sparkSession
         records = board.posting_records(batch, carry=("modified_at",))
         std = postings.standardise_postings(records, as_of, carry=("modified_at",), numbered=False).persist()
-        cur = current_tables(spark, base, out_root, before=batch_id)
+        # A lookup by URL: without the texts, which would be shuffled again in every batch.
+        cur = current_tables(spark, base, out_root, before=batch_id, job_columns=("id", "url", "created_at"))
         changed = loads.changed_postings(cur["jobs"], std, as_of, order=("modified_at", "path", "position")).persist()
         new_skills = loads.new_skill_rows(cur["skills"], std.select(F.explode("skills").alias("name")), as_of).persist()
         new_links = loads.new_job_skill_links(cur["job_skills"], loads.skill_pairs(std), changed, cur["skills"].unionByName(new_skills))
