@@ -204,23 +204,28 @@ DAY_IDS = "day date, id string"
 LATE = "path string, file_name string, day date, modified_at timestamp_ntz"
 
 
+def dated_files(files: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Files with a collection day, whether they are late, and of each of their offers only the id."""
+    pages = api.parse_pages(files.withColumn("day", api.collection_day(F.col("file_name")))).where(F.col("day").isNotNull())
+    deadline = F.to_timestamp_ntz(F.date_add("day", 1 + late_after_days))
+    offer = lambda o: F.struct(o.isNotNull().alias("held"), o["id"].alias("id"))
+    return pages.select("path", "file_name", "day", "modified_at", (F.col("modified_at") > deadline).alias("late"),
+                        F.when(F.col("parsed"), F.transform("page.resultats", offer)).alias("offers"))
+
+
 def daily_counts_handler(out_root: str, late_after_days: int = LATE_AFTER_DAYS):
     """foreachBatch body: per-day partial counts and day-id pairs of on-time files; late files aside."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = api.parse_pages(batch.withColumn("day", api.collection_day(F.col("file_name"))))
-        files = files.where(F.col("day").isNotNull())
-        deadline = F.to_timestamp_ntz(F.date_add("day", 1 + late_after_days))
-        files = files.withColumn("late", F.col("modified_at") > deadline).persist()
+        files = dated_files(batch, late_after_days).persist()
         target = f"{out_root}/batch={batch_id}"
         files.where("late").select("path", "file_name", "day", "modified_at").write.mode("overwrite").parquet(
             f"{target}/late_files")
         on_time = files.where(~F.col("late"))
-        offers_arr = F.when(F.col("parsed"), F.col("page.resultats"))
-        exploded = on_time.select("day", F.posexplode_outer(offers_arr).alias("pos", "o"))
+        exploded = on_time.select("day", F.posexplode_outer("offers").alias("pos", "o"))
         first = F.col("pos").isNull() | (F.col("pos") == 0)
         exploded.groupBy("day").agg(F.count(F.when(first, 1)).alias("n_files"),
-                                    F.count(F.when(F.col("o").isNotNull(), 1)).alias("n_offers")) \
+                                    F.count(F.when(F.col("o.held"), 1)).alias("n_offers")) \
             .write.mode("overwrite").parquet(f"{target}/partials")
         exploded.where(F.col("o.id").isNotNull() & (F.col("o.id") != "")).select("day", F.col("o.id").alias("id")) \
             .distinct().write.mode("overwrite").parquet(f"{target}/day_ids")
