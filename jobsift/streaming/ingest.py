@@ -121,7 +121,7 @@ def current_tables(spark: SparkSession, base: dict[str, DataFrame], out_root: st
     paths = committed_batches(spark, out_root, before)
     cols = list(job_columns)
     if not paths:
-        return dict(base)
+        return base | {"jobs": base["jobs"].select(*cols)}
     versioned = T.StructType(schemas.JOBS.fields + [T.StructField("_batch", T.IntegerType())])
     deltas = spark.read.schema(versioned).parquet(*[f"{p}/jobs" for p in paths])
     # Only the deltas are aggregated (delta-sized); the base table is never
@@ -265,7 +265,7 @@ def late_files(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Compaction -------------------------------------------------------------------------------------------------
 
-ROWS_PER_FILE = 5_000_000
+FILE_BYTES = 64 << 20  # stored bytes that one file takes over; a task reads and writes no more than that
 
 
 def _compact(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
@@ -274,12 +274,15 @@ def _compact(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> No
     Readers switch to it once it is marked as done. The batches stay where they
     are, for readers that have begun and for a stream that repeats its last batch.
     """
-    last = committed_batches(spark, root)[-1].rsplit("/", 1)[-1]
+    paths = committed_batches(spark, root)
+    last = paths[-1].rsplit("/", 1)[-1]
     if last.startswith("compact="):
         return
     target = f"{root}/compact={last.removeprefix('batch=')}"
     for name, table in tables.items():
-        table.repartition(max(1, -(-table.count() // ROWS_PER_FILE))).write.mode("overwrite").parquet(f"{target}/{name}".rstrip("/"))
+        folders = [_fs(spark, f"{path}/{name}".rstrip("/")) for path in paths]
+        size = sum(fs.getContentSummary(folder).getLength() for fs, folder in folders)
+        table.repartition(max(1, min(len(table.inputFiles()), -(-size // FILE_BYTES)))).write.mode("overwrite").parquet(f"{target}/{name}".rstrip("/"))
     _mark_done(spark, target)
 
 

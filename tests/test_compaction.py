@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 from jobsift import schemas
 from jobsift.config import new_run_dir
@@ -49,3 +50,39 @@ def test_streams_go_on_after_compaction(spark):
     repeat = ingest.compact_stream_tables(spark, base, f"{run}/offers", f"{run}/counts").collect()
     assert state() == (offers, counts)
     assert [r.n_files_after for r in again] == [r.n_files_after for r in repeat] == [r.n_files_after for r in report.values()]
+
+
+def test_a_large_table_is_compacted_to_several_files(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "FILE_BYTES", 20_000)
+    root = f"{new_run_dir(spark, 'compaction-test')}/offers"
+    empty = spark.createDataFrame([], schemas.OFFERS)
+    others = [c for c in empty.columns if c != "id"]
+    for batch in range(4):
+        ids = spark.range(batch * 1000, batch * 1000 + 1000).selectExpr("sha2(string(id), 256) id")
+        empty.unionByName(ids.selectExpr("id", *[f"cast(null as {dict(empty.dtypes)[c]}) {c}" for c in others])).repartition(4).write.parquet(f"{root}/batch={batch}")
+    before = sorted(r.id for r in ingest.ingested_offers(spark, empty, root).collect())
+    ingest.compact_offers(spark, root)
+    after = ingest.read_batches(spark, root, schemas.OFFERS)
+    assert sorted(r.id for r in after.collect()) == before and 4 < len(after.inputFiles()) <= 16
+
+
+def test_daily_counts_keep_no_page_texts(spark):
+    body = json.dumps({"resultats": [{"id": "a", "description": "x" * 1000}, None, {"id": None}]})
+    rows = [(f"{n}_20250201_1.json", "s3", f"{n}_20250201_1.json", dt.datetime(2025, 2, 1 + 9 * n), b) for n, b in enumerate((body, "{"))]
+    first, second = ingest.dated_files(spark.createDataFrame(rows, schemas.API_FILES)).orderBy("path").collect()
+    assert [tuple(o) for o in first.offers] == [(True, "a"), (False, None), (True, None)] and not first.late
+    assert second.offers is None and second.late
+    assert len(str(first)) < 500
+
+
+def test_posting_lookup_reads_no_texts(spark):
+    root = new_run_dir(spark, "lookup-test")
+    base = {name: spark.createDataFrame([], schema) for name, schema in ingest.TABLE_SCHEMAS.items()}
+    spark.sql("select 7L id, 'u' url, 'long text' description, 0 _batch").write.parquet(f"{root}/batch=0/jobs")
+    for name in ("skills", "job_skills"):
+        base[name].write.parquet(f"{root}/batch=0/{name}")
+    ingest._mark_done(spark, f"{root}/batch=0")
+    found = ingest.current_tables(spark, base, root, job_columns=("id", "url"))["jobs"]
+    assert [tuple(r) for r in found.collect()] == [(7, "u")]
+    scans = re.findall("ReadSchema: (.*)", found._jdf.queryExecution().executedPlan().toString())
+    assert scans and not any("description" in scan for scan in scans)
