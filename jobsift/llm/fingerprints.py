@@ -15,6 +15,7 @@ here is built from Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,35 +84,69 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _can_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether sets can be alike by ``percent`` if the signature at these places is the first they share."""
-    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
-    return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _first_signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """(sig, node, n, pos) for each signature by which a similar set can be found, ``pos`` being its place among the ``n`` of its set."""
+def _rarity(sets: DataFrame) -> Callable[[Column], Column]:
+    """How rare a signature is among ``sets``, from 1 to 127. Signatures are counted in buckets."""
     bucket = F.col("sig").bitwiseAND(F.lit(BUCKETS - 1))
-    level = bytearray(BUCKETS)  # of how common the signatures of a bucket are
-    for at, n in sets.select(F.explode("signatures").alias("sig")).groupBy(bucket.alias("at")).count().collect():
-        level[at] = min(255, int(8 * math.log2(n + 1)))
-    ordered = F.array_sort(F.transform("signatures", lambda s: F.struct(
-        F.substring(F.lit(level), s.bitwiseAND(F.lit(BUCKETS - 1)) + 1, F.lit(1)).alias("level"), s.alias("sig"))))
+    counts = sets.select(F.explode("signatures").alias("sig")).groupBy(bucket.alias("at")).count().collect()
+    top = max((r["count"] for r in counts), default=1)
+    rarity = bytearray(BUCKETS)
+    for at, n in counts:
+        rarity[at] = min(127, 1 + int(4 * math.log2(top / n)))
+    found = F.lit(bytes(rarity))
+    return lambda s: F.ascii(F.substring(found, s.bitwiseAND(F.lit(BUCKETS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
+
+
+def _keys(signatures: Column, size_class: Column, rarity: Callable[[Column], Column], percent: int) -> Column:
+    """Hashes of the rarest parts of a signature set. Sets of one class that are alike by ``percent`` have one in common.
+
+    The signatures are dealt into parts by their hash. Each signature that only one
+    of two sets has makes at most one part differ, so of its rarest parts, one more
+    than there can be such signatures, at least one is the same in a similar set.
+    A part holds two signatures or more as a rule, so other sets seldom have it too.
+    In small sets, and if less likeness is asked for, each signature is its own part.
+    """
+    n = F.size(signatures)
+    single = (size_class < 5) | F.lit(percent < 80)
+    parts = (3 * F.pow(F.lit(2), size_class - 3)).cast("int")  # three for every four signatures of the smallest set
+    kept = F.when(single, n - F.ceil(n * percent / 100)).otherwise(F.floor(n * (100 - percent) / percent)).cast("int") + 1
+    dealt = F.array_sort(F.transform(signatures, lambda s: F.shiftleft(F.when(single, s).otherwise(F.pmod(F.hash(s), parts)).cast("bigint"), 32)
+                                     .bitwiseOR(s.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))))
+
+    def ranked(x: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.shiftright(F.get(x, i - 1), 32) != F.shiftright(F.get(x, i - 2), 32)))
+        held = _with(starts, lambda at: F.transform(at, lambda start, i: F.slice(x, start, F.coalesce(F.get(at, i + 1), n + 1) - start)))
+        return F.array_sort(F.transform(held, lambda part: F.struct(
+            F.aggregate(part, F.lit(0), lambda total, s: total - rarity(s)).alias("order"), F.xxhash64(size_class, part).alias("key"))))
+
+    # Parts without signatures are equal too; they come last and count as one.
+    none = F.array(F.xxhash64(size_class))
+    return _with(_with(dealt, ranked), lambda x: F.when(F.size(x) < kept, F.concat(x["key"], none)).otherwise(F.slice(x["key"], F.lit(1), kept)))
+
+
+def _groups(sets: DataFrame, rarity: Callable[[Column], Column], percent: int) -> DataFrame:
+    """(centre, node): groups of sets, named by one of their nodes, so that sets alike by ``percent`` have a group in common."""
     n = F.size("signatures")
-    first = F.slice(ordered, F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    rows = sets.select("node", n.alias("n"), F.posexplode(first).alias("pos", "at")).select(F.col("at.sig").alias("sig"), "node", "n", "pos")
-    return rows.withColumn("holders", F.count("*").over(Window.partitionBy("sig"))).where("holders > 1").drop("holders")
-
+    size_class = F.explode(F.sequence(F.length(F.bin(n)), F.length(F.bin(F.floor(n * 100 / percent)))))  # sets of similar size meet in one
+    rows = (sets.withColumn("size_class", size_class)
+            .select("node", F.explode(_keys(F.col("signatures"), F.col("size_class"), rarity, percent)).alias("key")))
+    same = Window.partitionBy("key")
+    return (rows.select("node", F.min("node").over(same).alias("centre"), F.max("node").over(same).alias("last"))
+            .where("centre < last").select("centre", "node").distinct())
 
-def _by_size(rows: DataFrame, percent: int) -> DataFrame:
-    """(sig, part, own, doc), ``part`` being a class of set sizes.
 
-    Each set is in its own class and, with ``own`` false, in the next, so sets
-    of similar size meet in one of them.
-    """
-    part = F.floor(F.log("n") / -math.log(percent / 100) + 1e-9)
-    return rows.select("sig", F.struct("node", "n", "pos").alias("doc"), F.posexplode(F.array(part, part + 1)).alias("further", "part")).select(
-        "sig", "part", (F.col("further") == 0).alias("own"), "doc")
+def _apart(groups: DataFrame) -> DataFrame:
+    """(centre, node, n, own) of the (centre, node, signatures) rows: ``own`` is how a set of ``n`` signatures differs from what most of its group have."""
+    held = groups.select("centre", F.explode("signatures").alias("sig")).groupBy("centre", "sig").agg(F.count("*").alias("held"))
+    usual = (held.join(groups.groupBy("centre").agg(F.count("*").alias("members")), "centre").where("2 * held > members")
+             .groupBy("centre").agg(F.collect_list("sig").alias("usual")))
+    known = F.coalesce("usual", F.array().cast("array<int>"))
+    own = F.concat(F.array_except("signatures", known), F.array_except(known, "signatures"))
+    return groups.join(usual, "centre", "left").select("centre", "node", F.size("signatures").cast("bigint").alias("n"), own.alias("own"))
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -121,9 +156,11 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     a class holds all that links lead to. ``class_id`` is its smallest doc_id, or
     null if none of its rows has one.
 
-    The documents that share a signature are first compared with one of them.
-    That joins most copies of one text, and only pairs from different classes are
-    compared after it, so a text with many copies needs no comparison of them all.
+    Sets of a group are told apart by how they differ from what most of the group
+    have. Two sets whose differences have nothing in common are linked only if both
+    are linked to the set with the most room for differences, so one comparison each
+    is enough. Other pairs are found by a difference that they share. Large groups
+    of near copies, linked or not, so need no comparison of all their pairs.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -131,22 +168,28 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     with shuffles_freed(spark):
         signed = docs.select("doc_id", "signatures", F.xxhash64("signatures").alias("node"))
         sets = signed.select("node", "signatures").dropDuplicates(["node"]).checkpoint()
-        _first_signatures(sets, percent).write.parquet(f"{path}/first")
-        rows = _by_size(spark.read.parquet(f"{path}/first"), percent)
-
-        pivot = rows.withColumn("pivot", F.min("doc").over(Window.partitionBy("sig", "part")))
-        pairs = pivot.where(_can_be_similar("doc", "pivot", percent)).select(F.col("pivot.node").alias("a"), F.col("doc.node").alias("b")).where("a <> b")
-        links = _similar(pairs.distinct(), sets, percent).checkpoint()
-
-        found = components(links).withColumnRenamed("node", "of")
-        labelled = rows.join(found, F.col("doc.node") == F.col("of"), "left").withColumn("label", F.coalesce("label", "doc.node"))
-        (labelled.groupBy("sig", "part", "label").agg(F.collect_list(F.struct("own", "doc")).alias("held"))
-         .withColumn("labels", F.count("*").over(Window.partitionBy("sig", "part"))).where("labels > 1").drop("labels").write.parquet(f"{path}/classes"))
-        groups = spark.read.parquet(f"{path}/classes")
-        others = groups.select("sig", "part", F.col("label").alias("other"), F.col("held").alias("others"))
-        met = (groups.join(others, ["sig", "part"]).where("label < other").select(F.explode("held").alias("x"), "others")
-               .select("x", F.explode("others").alias("y")).where(F.col("x.own") | F.col("y.own")).where(_can_be_similar("x.doc", "y.doc", percent)))
-        further = _similar(met.select(F.col("x.doc.node").alias("a"), F.col("y.doc.node").alias("b")).distinct(), sets, percent).checkpoint()
+        rarity = _rarity(sets)
+        _groups(sets, rarity, percent).join(sets, "node").write.parquet(f"{path}/groups")
+        _apart(spark.read.parquet(f"{path}/groups")).write.parquet(f"{path}/apart")
+        apart = spark.read.parquet(f"{path}/apart").withColumn("room", (100 - percent) * F.col("n") - (100 + percent) * F.size("own"))
+
+        most = apart.groupBy("centre").agg(F.max(F.struct("room", "node")).alias("most"))
+        links = (apart.join(most, "centre").where("room + most.room >= 0 and node <> most.node")
+                 .select(F.col("most.node").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
+
+        same = Window.partitionBy("centre")
+        ordered = F.transform(F.array_sort(F.transform("own", lambda s: F.struct((-rarity(s)).alias("order"), s.alias("sig")))), lambda x: x["sig"])
+        first = F.slice(ordered, F.lit(1), F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1)
+        (apart.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+         .withColumns({"low": F.min("label").over(same), "high": F.max("label").over(same)}).where("low < high")
+         .select("centre", "node", "label", "n", F.size("own").alias("size"), F.posexplode(first).alias("pos", "sig"))
+         .write.parquet(f"{path}/differences"))
+        x, y = (spark.read.parquet(f"{path}/differences").alias(side) for side in "xy")
+        # Differences before the first that two sets share are not shared, nor are those that one has more of after it.
+        unshared = F.expr("x.pos + y.pos + abs((x.size - x.pos) - (y.size - y.pos))")
+        met = x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.sig") == F.col("y.sig")) & (F.col("x.label") < F.col("y.label"))
+                     & ((100 + percent) * unshared <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
+        further = _similar(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent).checkpoint()
 
         classes = signed.select("doc_id", "node").join(components(links.union(further)), "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
         return classes.join(classes.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("doc_id", "class_id")

@@ -241,6 +241,20 @@ def test_near_copies_are_found_wherever_they_are(spark, percent):
     assert sorted(map(str, map(tuple, fingerprints.near_copies(odd, percent).collect()))) == ["(3, 3)", "(3, 3)", "(9, 3)", "(None, 3)", "(None, None)"]
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    """Made-up sets that all vary one: half are alike by 80 % and half just miss it, so neither a class nor a lack of links saves comparisons."""
+    r = random.Random(8)
+    base = r.sample(range(100_000), 100)
+    sets = [sorted({*base} - {*r.sample(part, edits)} | {*r.sample(range(100_000, 2**31), edits)}) for part, edits in [(base[:20], 3), (base[20:], 11)] * 150]
+    compared = []
+    similar = fingerprints._similar
+    monkeypatch.setattr(fingerprints, "_similar", lambda pairs, *others: compared.append(pairs.count()) or similar(pairs, *others))
+    docs = spark.createDataFrame(list(enumerate(sets)), "doc_id bigint, signatures array<int>")
+    found = {x.doc_id: x.class_id for x in fingerprints.near_copies(docs).collect()}
+    assert found == {i: i if i % 2 else 0 for i in range(300)}
+    assert sum(compared) <= 3 * len(sets)
+
+
 def test_languages_of_held_out_texts(spark):
     r = random.Random(2)
     common = {"aa": "the of and with this from that have".split(), "bb": "der die und nicht mit eine für über".split()}
