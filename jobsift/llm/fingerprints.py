@@ -114,13 +114,13 @@ def _keys(signatures: Column, size_class: Column, rarity: Callable[[Column], Col
     single = (size_class < 5) | F.lit(percent < 80)
     parts = (3 * F.pow(F.lit(2), size_class - 3)).cast("int")  # three for every four signatures of the smallest set
     kept = F.when(single, n - F.ceil(n * percent / 100)).otherwise(F.floor(n * (100 - percent) / percent)).cast("int") + 1
-    dealt = F.array_sort(F.transform(signatures, lambda s: F.shiftleft(F.when(single, s).otherwise(F.pmod(F.hash(s), parts)).cast("bigint"), 32)
+    dealt = F.sort_array(F.transform(signatures, lambda s: F.shiftleft(F.when(single, s).otherwise(F.pmod(F.hash(s), parts)).cast("bigint"), 32)
                                      .bitwiseOR(s.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))))
 
     def ranked(x: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.shiftright(F.get(x, i - 1), 32) != F.shiftright(F.get(x, i - 2), 32)))
         held = _with(starts, lambda at: F.transform(at, lambda start, i: F.slice(x, start, F.coalesce(F.get(at, i + 1), n + 1) - start)))
-        return F.array_sort(F.transform(held, lambda part: F.struct(
+        return F.sort_array(F.transform(held, lambda part: F.struct(
             F.aggregate(part, F.lit(0), lambda total, s: total - rarity(s)).alias("order"), F.xxhash64(size_class, part).alias("key"))))
 
     # Parts without signatures are equal too; they come last and count as one.
@@ -178,7 +178,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
                  .select(F.col("most.node").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
 
         same = Window.partitionBy("centre")
-        ordered = F.transform(F.array_sort(F.transform("own", lambda s: F.struct((-rarity(s)).alias("order"), s.alias("sig")))), lambda x: x["sig"])
+        ordered = F.transform(F.sort_array(F.transform("own", lambda s: F.struct((-rarity(s)).alias("order"), s.alias("sig")))), lambda x: x["sig"])
         first = F.slice(ordered, F.lit(1), F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1)
         (apart.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
          .withColumns({"low": F.min("label").over(same), "high": F.max("label").over(same)}).where("low < high")
