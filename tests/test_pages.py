@@ -82,3 +82,12 @@ def test_pages_are_read_a_few_at_a_time():
     parts = list(html_fields.page_slices(iter([batch, batch])))
     assert max(part.num_rows for part in parts) <= html_fields.PAGES
     assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch, batch]))
+
+
+def test_fields_of_a_large_batch_come_a_few_pages_at_a_time():
+    ids = list(range(1000))
+    batch = pa.RecordBatch.from_pydict({"fetch_id": ids, "url": ["u"] * 1000, "fetched_at": [FETCHED] * 1000, "html": [f"<h1>Poste {i}</h1>" for i in ids]})
+    parts = list(html_fields._read_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) <= html_fields.PAGES
+    found = pa.Table.from_batches(parts)
+    assert found["fetch_id"].to_pylist() == ids and found["title"].to_pylist() == [f"Poste {i}" for i in ids]
